@@ -1 +1,148 @@
-"""Evaluation jobs."""
+"""Evaluation jobs: ground truth, NDCG leaderboards and score AUCs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tastemap.functions.scoring import distance_score, like_label
+from tastemap.operators import evaluation as ev
+from tastemap.operators import ranking
+from tastemap.operators.candidates import recipe_side
+from tastemap.operators.prepare import rated_history
+from tastemap.settings import DEFAULT, TASTE_AXES
+from tastemap.sources.tables import Tables
+
+VALIDATION_SPLITS = ("interactions_val", "interactions_val_cold")
+
+
+def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest rating per (user, recipe) in each validation split."""
+    t = Tables(spark, data_dir)
+    parts = [ev.ground_truth(t.split(s)).select(F.lit(s).alias("split"), "*") for s in VALIDATION_SPLITS]
+    return parts[0].unionByName(parts[1]).select("split", "user_id", "recipe_id", "rating", "seq")
+
+
+def ideal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warm-validation user's five best true ratings with gains."""
+    t = Tables(spark, data_dir)
+    return ev.ideal_ranking(ev.ground_truth(t.interactions_val))
+
+
+def ndcg_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NDCG@5 of the content ranking for every warm-validation truth user."""
+    t = Tables(spark, data_dir)
+    ranked = ranking.recommend_content(t.users, t.recipes)
+    return ev.ndcg_per_user(ranked, ev.ground_truth(t.interactions_val))
+
+
+def mean_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NDCG@5 of the four non-learned strategies on both validation splits."""
+    t = Tables(spark, data_dir)
+    rankings = ranking.recommend_all_strategies(t.users, t.recipes, t.interactions_train)
+    truths = {s: ev.ground_truth(t.split(s)) for s in VALIDATION_SPLITS}
+    return ev.mean_ndcg(rankings, truths, list(ranking.STRATEGIES))
+
+
+# Leaderboard names and the ranking each one uses.  The hybrid classifier ranks
+# by content when no model is supplied; user_hybrid has no ranking of its own.
+LEADERBOARD = {
+    "hybrid_ml": "content_only",
+    "popularity": "popularity",
+    "weighted_content": "weighted_content",
+    "content_only": "content_only",
+    "user_hybrid": "content_only",
+}
+
+
+def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard of mean NDCG@5 on warm validation, best first.
+
+    Each distinct ranking is computed once (popularity once for all users)
+    and its score reported under every name that uses it.
+    """
+    t = Tables(spark, data_dir)
+    content = ranking.recommend_content(t.users, t.recipes)
+    rankings = {
+        "content_only": content,
+        "weighted_content": ranking.recommend_weighted_content(t.users, t.recipes),
+        "popularity": ranking.recommend_popular(t.users, t.recipes, t.interactions_train),
+    }
+    tagged = None
+    for name, df in rankings.items():
+        part = df.select(F.lit(name).alias("strategy"), *ranking.RANKING_COLUMNS)
+        tagged = part if tagged is None else tagged.unionByName(part)
+    truth = ev.ground_truth(t.interactions_val)
+    means = ev.mean_ndcg(tagged, {"interactions_val": truth}, list(rankings))
+    names = spark.createDataFrame(list(LEADERBOARD.items()), "strategy string, ranking string")
+    board = names.join(
+        F.broadcast(means.select(F.col("strategy").alias("ranking"), "mean_ndcg")), "ranking"
+    ).select("strategy", F.round("mean_ndcg", 4).alias("ndcg_at_5"))
+    place = F.row_number().over(Window.orderBy(F.col("ndcg_at_5").desc(), F.col("strategy")))
+    return board.select(place.cast("int").alias("place"), "strategy", "ndcg_at_5").orderBy("place")
+
+
+def evaluation_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 warm-validation users with a rated row, in arrival order."""
+    return ev.evaluation_cohort(Tables(spark, data_dir).interactions_val, 100, rated_only=True)
+
+
+def cohort_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity against the hybrid ranking on the first 50 validation users,
+    compared with a 0.4 NDCG@5 target."""
+    t = Tables(spark, data_dir)
+    cohort = ev.evaluation_cohort(t.interactions_val, 50, rated_only=False).select("user_id")
+    truth = ev.ground_truth(t.interactions_val.join(cohort, "user_id", "left_semi"))
+    users = t.users.join(cohort, "user_id", "left_semi")
+    rankings = {
+        "popularity": ranking.recommend_popular(users, t.recipes, t.interactions_train),
+        "hybrid_ml": ranking.recommend_content(users, t.recipes),
+    }
+    parts = []
+    for name, ranked in rankings.items():
+        scores = ev.ndcg_per_user(ranked, truth)
+        per_user = cohort.join(scores, "user_id", "left").select(F.coalesce("ndcg", F.lit(0.0)).alias("ndcg"))
+        parts.append(
+            per_user.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.avg("ndcg"), F.lit(0.0)).alias("mean_ndcg"))
+            .select(F.lit(name).alias("strategy"), "users", "mean_ndcg", (F.col("mean_ndcg") >= 0.4).alias("meets_target"))
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def relevance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relevance in warm validation of each content-ranked recipe."""
+    t = Tables(spark, data_dir)
+    ranked = ranking.recommend_content(t.users, t.recipes)
+    return ev.relevance_lookup(ranked, t.interactions_val)
+
+
+def content_scored_validation(t: Tables) -> DataFrame:
+    """Rated warm-validation events of known users and fully tasted recipes,
+    with the content score and the like label."""
+    rows = rated_history(t.interactions_val)
+    items = recipe_side(t.recipes).where(
+        F.col("taste_bitterness").isNotNull()
+        & F.col("taste_sweetness").isNotNull()
+        & F.col("taste_acidity").isNotNull()
+        & F.col("taste_body").isNotNull()
+    )
+    prefs = t.users.select(
+        "user_id",
+        *[F.coalesce(F.col(f"taste_pref_{a}"), F.lit(DEFAULT.neutral_preference)).alias(f"taste_pref_{a}") for a in TASTE_AXES],
+    )
+    joined = rows.join(items, "recipe_id").join(prefs, "user_id")
+    score = distance_score(
+        {a: (F.col(f"taste_{a}"), F.col(f"taste_pref_{a}")) for a in TASTE_AXES}, {a: 1.0 for a in TASTE_AXES}
+    )
+    return joined.select(score.alias("score"), like_label(F.col("rating"), DEFAULT.like_threshold).alias("label"))
+
+
+def content_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the content score for likes on warm validation."""
+    return ev.roc_auc(content_scored_validation(Tables(spark, data_dir)))
+
+
+def approx_content_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram ROC AUC of the content score for likes on warm validation."""
+    return ev.approx_roc_auc(content_scored_validation(Tables(spark, data_dir)))
+
