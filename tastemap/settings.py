@@ -86,6 +86,11 @@ def stable_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(_checkpoint_root(spark), "tastemap", purpose)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder."""
+    return _checkpoint_root(spark)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir"
