@@ -30,12 +30,13 @@ from tastemap.settings import DEFAULT, TASTE_AXES, Params
 RANKING_COLUMNS = ("user_id", "rank", "recipe_id", "score")
 
 
-def top_n(scored: DataFrame, n: int, key: str = "user_id", item: str = "recipe_id") -> DataFrame:
+def top_n(scored: DataFrame, n: int, key: str | list[str] = "user_id", item: str = "recipe_id") -> DataFrame:
     """The ``n`` best rows per ``key`` by score (rounded to 9 places)
     descending, then item ascending, numbered from 1."""
     if n < 0:
         raise ValueError("n must not be negative")
-    order = Window.partitionBy(key).orderBy(rank_key(F.col("score")).desc(), F.col(item).asc())
+    keys = [key] if isinstance(key, str) else list(key)
+    order = Window.partitionBy(*keys).orderBy(rank_key(F.col("score")).desc(), F.col(item).asc())
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 

@@ -10,6 +10,7 @@ from tastemap.operators import evaluation as ev
 from tastemap.operators import ranking
 from tastemap.operators.candidates import recipe_side
 from tastemap.operators.prepare import rated_history
+from tastemap.operators.tuning import tune_profile_weights as tune_trials
 from tastemap.settings import DEFAULT, TASTE_AXES
 from tastemap.sources.tables import Tables
 
@@ -146,3 +147,11 @@ def approx_content_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram ROC AUC of the content score for likes on warm validation."""
     return ev.approx_roc_auc(content_scored_validation(Tables(spark, data_dir)))
 
+
+
+def tune_profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NDCG@5 of history-profile rankings for every weight_trials setting
+    on the first 100 rated warm-validation users, best marked."""
+    t = Tables(spark, data_dir)
+    cohort = ev.evaluation_cohort(t.interactions_val, 100, rated_only=True)
+    return tune_trials(t.weight_trials, t.interactions_train, t.interactions_val, t.recipes, t.users, cohort)
