@@ -13,7 +13,8 @@ _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 # A list: brackets around zero or more single- or double-quoted items,
 # separated by commas, with optional white space around items and commas.
 LIST_PATTERN = r"^\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*)?\s*\]\z"
-ITEM_PATTERN = _QUOTED
+# One quoted item: the opening quote, the shortest text up to the same quote.
+ITEM_PATTERN = r"""(['"])([\s\S]*?)\1"""
 # A bare name such as ``dripper``: letters, digits and underscores only.
 BARE_WORD_PATTERN = r"^[A-Za-z0-9_]+\z"
 
@@ -32,14 +33,16 @@ def list_items(text: Column) -> Column:
 
     Case, inner spaces and repeats are kept exactly as written.
     """
-    quoted = F.regexp_extract_all(text, F.lit(ITEM_PATTERN), 0)
-    items = F.transform(quoted, lambda q: F.substring(q, 2, F.length(q) - 2))
-    return F.when(is_list_text(text), items)
+    return F.when(is_list_text(text), _quoted_items(text))
+
+
+def _quoted_items(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(ITEM_PATTERN), 2)
 
 
 def items_or_bare_word(text: Column) -> Column:
     """A list's items, or a bare name as a one-item list, else NULL."""
-    return F.when(is_list_text(text), list_items(text)).when(is_bare_word(text), F.array(text))
+    return F.when(is_list_text(text), _quoted_items(text)).when(is_bare_word(text), F.array(text))
 
 
 def equipment_set(text: Column) -> Column:
@@ -48,7 +51,7 @@ def equipment_set(text: Column) -> Column:
     A bare name is a one-item set; NULL and malformed text give NULL, which
     matches nothing downstream.
     """
-    return F.array_sort(F.array_distinct(items_or_bare_word(text)))
+    return F.sort_array(F.array_distinct(items_or_bare_word(text)))
 
 
 def set_key(items: Column) -> Column:

@@ -41,7 +41,7 @@ def set_eligibility(users: DataFrame, recipes: DataFrame, max_broadcast_rows: in
     """
     required = recipe_equipment(recipes).where(F.col("required").isNotNull())
     sets = distinct_sets(users)
-    contains = F.forall("required", lambda item: F.array_contains(F.col("owned"), item))
+    contains = F.size(F.array_except(F.col("required"), F.col("owned"))) == 0
     if fits_broadcast(required, max_broadcast_rows):
         return sets.join(F.broadcast(required), contains).select("set_key", "recipe_id")
     if fits_broadcast(sets, max_broadcast_rows):

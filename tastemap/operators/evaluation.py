@@ -89,46 +89,47 @@ def ndcg_per_user(ranking: DataFrame, truth: DataFrame, n: int = DEFAULT.top_n)
 
 
 def tagged_ndcg(rankings: DataFrame, truth: DataFrame, names: list[str], n: int = DEFAULT.top_n) -> DataFrame:
-    """NDCG@n per (strategy, truth user) for the named strategies; a strategy
-    that ranks nothing for a user scores 0 for that user."""
+    """NDCG@n per (strategy, split, truth user).
+
+    ``rankings`` holds tagged rankings ``(strategy, user_id, rank, recipe_id)``
+    and ``truth`` the truth rows of one or more splits ``(split, user_id,
+    recipe_id, rating)``.  Only ranked rows that hit a truth row add gain, so
+    the join is an inner one; every truth user is then scored for every named
+    strategy, 0 where the strategy ranked nothing of theirs.
+    """
     ranked = rankings.where(F.col("rank") <= n)
-    hits = ranked.join(truth.select("user_id", "recipe_id", "rating"), ["user_id", "recipe_id"], "left")
-    dcg = hits.groupBy("strategy", "user_id").agg(
-        F.sum(F.coalesce(_gain(F.col("rating"), F.col("rank")), F.lit(0.0))).alias("dcg")
-    )
-    idcg = ideal_ranking(truth, n).groupBy("user_id").agg(F.sum("gain").alias("idcg"))
+    hits = ranked.join(truth.select("split", "user_id", "recipe_id", "rating"), ["user_id", "recipe_id"])
+    dcg = hits.groupBy("strategy", "split", "user_id").agg(F.sum(_gain(F.col("rating"), F.col("rank"))).alias("dcg"))
+    order = Window.partitionBy("split", "user_id").orderBy(F.col("rating").desc(), F.col("recipe_id").asc())
+    ideal = truth.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    idcg = ideal.groupBy("split", "user_id").agg(F.sum(_gain(F.col("rating"), F.col("rank"))).alias("idcg"))
     per_strategy = idcg.withColumn("strategy", F.explode(F.array(*[F.lit(s) for s in names])))
-    scored = per_strategy.join(dcg, ["strategy", "user_id"], "left")
+    scored = per_strategy.join(dcg, ["strategy", "split", "user_id"], "left")
     ndcg = F.when(F.col("dcg").isNull() | (F.col("idcg") <= 0), F.lit(0.0)).otherwise(F.col("dcg") / F.col("idcg"))
-    return scored.select("strategy", "user_id", ndcg.alias("ndcg"))
+    return scored.select("strategy", "split", "user_id", ndcg.alias("ndcg"))
 
 
 def mean_ndcg(
     rankings: DataFrame, truths: Mapping[str, DataFrame], names: list[str], n: int = DEFAULT.top_n
 ) -> DataFrame:
     """Mean NDCG@n per (strategy, split) over every truth user of the split;
-    0 for a split without truth users."""
-    parts = []
-    for split, truth in truths.items():
-        scores = tagged_ndcg(rankings, truth, names, n)
-        agg = scores.groupBy("strategy").agg(
-            F.count(F.lit(1)).alias("truth_users"), F.avg("ndcg").alias("mean_ndcg")
-        )
-        full = (
-            agg.sparkSession.createDataFrame([(s,) for s in names], "strategy string")
-            .join(agg, "strategy", "left")
-            .select(
-                "strategy",
-                F.lit(split).alias("split"),
-                F.coalesce(F.col("truth_users"), F.lit(0)).cast("bigint").alias("truth_users"),
-                F.coalesce(F.col("mean_ndcg"), F.lit(0.0)).alias("mean_ndcg"),
-            )
-        )
-        parts.append(full)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    0 for a split without truth users.  All splits are scored in one pass."""
+    truth = None
+    for split, rows in truths.items():
+        part = rows.select(F.lit(split).alias("split"), "user_id", "recipe_id", "rating")
+        truth = part if truth is None else truth.unionByName(part)
+    scores = tagged_ndcg(rankings, truth, names, n)
+    agg = scores.groupBy("strategy", "split").agg(
+        F.count(F.lit(1)).alias("truth_users"), F.avg("ndcg").alias("mean_ndcg")
+    )
+    spark = rankings.sparkSession
+    grid = spark.createDataFrame([(s, p) for s in names for p in truths], "strategy string, split string")
+    return grid.join(agg, ["strategy", "split"], "left").select(
+        "strategy",
+        "split",
+        F.coalesce(F.col("truth_users"), F.lit(0)).cast("bigint").alias("truth_users"),
+        F.coalesce(F.col("mean_ndcg"), F.lit(0.0)).alias("mean_ndcg"),
+    )
 
 
 def evaluation_cohort(split: DataFrame, n: int, rated_only: bool) -> DataFrame:
