@@ -9,6 +9,7 @@ from tastemap.functions.scoring import distance_score, like_label
 from tastemap.operators import evaluation as ev
 from tastemap.operators import ranking
 from tastemap.operators.candidates import recipe_side
+from tastemap.operators.collaborative import predicted_ratings
 from tastemap.operators.prepare import rated_history
 from tastemap.operators.tuning import tune_profile_weights as tune_trials
 from tastemap.settings import DEFAULT, TASTE_AXES
@@ -155,3 +156,32 @@ def tune_profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cohort = ev.evaluation_cohort(t.interactions_val, 100, rated_only=True)
     return tune_trials(t.weight_trials, t.interactions_train, t.interactions_val, t.recipes, t.users, cohort)
+
+
+def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and RMSE of predicted against actual warm-validation ratings.
+
+    Two predictors: user-user collaborative filtering over training ratings,
+    and the training mean rating as a baseline.  ``pairs`` counts truth
+    pairs, ``predicted`` those the predictor could score.
+    """
+    t = Tables(spark, data_dir)
+    truth = ev.ground_truth(t.interactions_val).select("user_id", "recipe_id", "rating")
+    cf = predicted_ratings(truth.select("user_id", "recipe_id"), t.recipes, t.interactions_train)
+    mean = rated_history(t.interactions_train).agg(F.avg("rating").alias("predicted"))
+    scored = {
+        "user_user_cf": truth.join(cf, ["user_id", "recipe_id"], "left"),
+        "train_mean": truth.withColumn("predicted", F.lit(mean.first()["predicted"]).cast("double")),
+    }
+    parts = []
+    for name, df in scored.items():
+        err = F.col("predicted") - F.col("rating")
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("pairs"),
+                F.count("predicted").alias("predicted"),
+                F.avg(F.abs(err)).alias("mae"),
+                F.sqrt(F.avg(err * err)).alias("rmse"),
+            ).select(F.lit(name).alias("predictor"), "*")
+        )
+    return parts[0].unionByName(parts[1])

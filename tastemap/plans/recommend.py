@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.operators import ranking
+from tastemap.operators import collaborative, ranking
 from tastemap.sources.tables import Tables
 
 
@@ -65,3 +65,9 @@ def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with a cold-start flag."""
     t = Tables(spark, data_dir)
     return ranking.cold_users(t.users, t.interactions_train)
+
+
+def user_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five makeable recipes per user by ratings of similar users."""
+    t = Tables(spark, data_dir)
+    return collaborative.user_user_cf(t.users, t.recipes, t.interactions_train)
