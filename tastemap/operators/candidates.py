@@ -25,9 +25,13 @@ def user_sets(users: DataFrame) -> DataFrame:
 
 
 def distinct_sets(users: DataFrame) -> DataFrame:
-    """``(set_key, owned)``: each distinct owned set once."""
-    own = user_equipment(users).where(F.col("owned").isNotNull())
-    return own.select(set_key(F.col("owned")).alias("set_key"), "owned").dropDuplicates(["set_key"])
+    """``(set_key, owned)``: each distinct owned set once.
+
+    De-duplication runs on the text key alone (a hash aggregation); the set
+    is read back from the key afterwards, so no array travels in the shuffle.
+    """
+    keys = user_sets(users).select("set_key").distinct()
+    return keys.select("set_key", F.from_json("set_key", "array<string>").alias("owned"))
 
 
 def set_eligibility(users: DataFrame, recipes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

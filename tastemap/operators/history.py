@@ -59,7 +59,7 @@ def decayed_popularity(interactions: DataFrame, params: Params = DEFAULT) -> Dat
     The rating's value plays no part; an event without a timestamp counts in
     ``rated_rows`` but adds no weight.
     """
-    rated = rated_history(interactions)
+    rated = rated_history(interactions, ("seq", "recipe_id", "timestamp"))
     weight = decay_weight(
         age_days(F.col("timestamp"), params.as_of), params.popularity_decay, params.popularity_floor
     )

@@ -13,24 +13,31 @@ RECIPE_LIST_COLUMNS = ("required_equipment", "required_products", "tags")
 USER_LIST_COLUMNS = ("owned_equipment", "available_products", "dietary_restrictions")
 
 
-def distinct_events(interactions: DataFrame) -> DataFrame:
-    """One row per ``seq``.
+EVENT_COLUMNS = ("seq", "user_id", "recipe_id", "rating", "timestamp")
+
+
+def distinct_events(interactions: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+    """One row per ``seq``, keeping ``columns`` (which must include ``seq``).
 
     Re-delivered rows are exact copies of an earlier row with the same
-    ``seq``, so any copy may be kept.  The aggregation combines map-side, so
-    the shuffle carries at most one row per ``seq`` per input partition.
+    ``seq``, so de-duplicating whole rows equals de-duplicating by ``seq``.
+    Whole-row ``distinct`` is a hash aggregation with every column as key:
+    it combines map-side and needs no sort, so the shuffle carries at most one
+    row per ``seq`` per input partition.
     """
-    return interactions.dropDuplicates(["seq"])
+    if "seq" not in columns:
+        raise ValueError("columns must include seq")
+    return interactions.select(*columns).distinct()
 
 
-def rated_history(interactions: DataFrame) -> DataFrame:
+def rated_history(interactions: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Events that carry a usable rating, one row per ``seq``.
 
     The rating filter runs before the de-duplicating shuffle so unrated rows
     never cross the network.
     """
     rated = interactions.where(usable_rating(F.col("rating")))
-    return distinct_events(rated).select("seq", "user_id", "recipe_id", "rating", "timestamp")
+    return distinct_events(rated, columns)
 
 
 def clean_events(interactions: DataFrame) -> DataFrame:

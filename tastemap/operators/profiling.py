@@ -137,7 +137,7 @@ def approx_rating_quantiles(interactions: DataFrame, accuracy: int = 10_000) ->
     ``percentile_approx`` keeps a mergeable sketch per group, so a hot recipe
     costs one sketch per partition rather than all its ratings in one task.
     """
-    rated = rated_history(interactions)
+    rated = rated_history(interactions, ("seq", "recipe_id", "rating"))
     q = F.percentile_approx("rating", list(QUANTILES), accuracy)
     return rated.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "recipe_id", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
@@ -147,7 +147,7 @@ def approx_rating_quantiles(interactions: DataFrame, accuracy: int = 10_000) ->
 def approx_distinct_raters(interactions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per recipe: approximate distinct raters (HyperLogLog++) and the exact
     number of distinct rated events."""
-    rated = rated_history(interactions)
+    rated = rated_history(interactions, ("seq", "user_id", "recipe_id"))
     return rated.groupBy("recipe_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("raters"),
         F.count(F.lit(1)).alias("rated_rows"),

@@ -36,7 +36,7 @@ def build_training_features(
     Unrated and repeated rows are dropped before the joins.  Strength matches
     when the recipe's strength equals the user's preferred strength.
     """
-    rated = rated_history(interactions).select("seq", "user_id", "recipe_id", "rating")
+    rated = rated_history(interactions, ("seq", "user_id", "recipe_id", "rating"))
     items = recipes.select(
         "recipe_id",
         *[F.col(f"taste_{a}") for a in TASTE_AXES],

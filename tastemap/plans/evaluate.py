@@ -121,7 +121,7 @@ def relevance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_scored_validation(t: Tables) -> DataFrame:
     """Rated warm-validation events of known users and fully tasted recipes,
     with the content score and the like label."""
-    rows = rated_history(t.interactions_val)
+    rows = rated_history(t.interactions_val, ("seq", "user_id", "recipe_id", "rating"))
     items = recipe_side(t.recipes).where(
         F.col("taste_bitterness").isNotNull()
         & F.col("taste_sweetness").isNotNull()
@@ -168,7 +168,7 @@ def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     truth = ev.ground_truth(t.interactions_val).select("user_id", "recipe_id", "rating")
     cf = predicted_ratings(truth.select("user_id", "recipe_id"), t.recipes, t.interactions_train)
-    mean = rated_history(t.interactions_train).agg(F.avg("rating").alias("predicted"))
+    mean = rated_history(t.interactions_train, ("seq", "rating")).agg(F.avg("rating").alias("predicted"))
     scored = {
         "user_user_cf": truth.join(cf, ["user_id", "recipe_id"], "left"),
         "train_mean": truth.withColumn("predicted", F.lit(mean.first()["predicted"]).cast("double")),

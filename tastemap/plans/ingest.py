@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.lists import equipment_set, is_bare_word, is_list_text, list_items
 from tastemap.functions.scoring import clean_rating, normalized_strength, usable_rating
-from tastemap.operators.prepare import RECIPE_LIST_COLUMNS, USER_LIST_COLUMNS
+from tastemap.operators.prepare import RECIPE_LIST_COLUMNS, USER_LIST_COLUMNS, clean_events
 from tastemap.settings import stable_folder
 from tastemap.sources.tables import SPLITS, Tables
 
@@ -71,9 +71,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
     for name in SPLITS:
         df = t.split(name)
-        clean = df.dropDuplicates(["seq"]).select(
-            "seq", "user_id", "recipe_id", clean_rating(F.col("rating")).alias("rating"), "timestamp"
-        )
+        clean = clean_events(df)
         clean.write.mode("overwrite").parquet(os.path.join(out_dir, name))
         counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct("seq").alias("distinct_seq")).select(
             F.lit(name).alias("table_name"),
