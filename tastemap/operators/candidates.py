@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dataclasses import dataclass
+
 from tastemap.functions.lists import equipment_set, set_key
 from tastemap.functions.scoring import normalized_strength
 from tastemap.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
@@ -29,9 +31,13 @@ def distinct_sets(users: DataFrame) -> DataFrame:
 
     De-duplication runs on the text key alone (a hash aggregation); the set
     is read back from the key afterwards, so no array travels in the shuffle.
+    The few set rows are spread over the configured shuffle partitions, since
+    each of them fans out against the whole catalogue downstream.
     """
     keys = user_sets(users).select("set_key").distinct()
-    return keys.select("set_key", F.from_json("set_key", "array<string>").alias("owned"))
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = keys.repartition(parts)
+    return spread.select("set_key", F.from_json("set_key", "array<string>").alias("owned"))
 
 
 def set_eligibility(users: DataFrame, recipes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -72,7 +78,8 @@ def eligible_items(users: DataFrame, recipes: DataFrame) -> DataFrame:
 
     NULL or malformed equipment on either side yields no pair.
     """
-    return user_sets(users).join(set_eligibility(users, recipes), "set_key").select("user_id", "recipe_id")
+    elig = eligibility(users, recipes)
+    return attach_users(user_sets(users), elig.by_set, elig.set_rows_bound).select("user_id", "recipe_id")
 
 
 def candidate_counts(users: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -111,17 +118,61 @@ def preference_side(users: DataFrame, neutral: float = DEFAULT.neutral_preferenc
     ).where(F.col("set_key").isNotNull())
 
 
-def eligible_with_recipes(users: DataFrame, recipes: DataFrame) -> DataFrame:
-    """``(set_key, recipe_id, taste_*, strength_norm)``: recipe features are
-    attached per set, so they are joined once per set rather than per user."""
-    return set_eligibility(users, recipes).join(recipe_side(recipes), "recipe_id")
+# Largest per-set table, in rows, that is broadcast to the user side.
+MAX_SET_SIDE_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Eligibility:
+    """Eligibility computed once and shared by several rankings.
+
+    ``by_set`` holds ``(set_key, recipe_id)`` and ``with_recipes`` adds the
+    recipe features.  ``sets`` and ``catalogue`` are measured row counts, so
+    ``sets * catalogue`` bounds any per-set table and decides whether it may
+    be broadcast.
+    """
+
+    by_set: DataFrame
+    with_recipes: DataFrame
+    sets: int
+    catalogue: int
+
+    @property
+    def set_rows_bound(self) -> int:
+        return self.sets * self.catalogue
+
+
+def eligibility(users: DataFrame, recipes: DataFrame) -> Eligibility:
+    by_set = set_eligibility(users, recipes)
+    return Eligibility(
+        by_set=by_set,
+        with_recipes=by_set.join(recipe_side(recipes), "recipe_id"),
+        sets=distinct_sets(users).count(),
+        catalogue=recipes.count(),
+    )
+
+
+def attach_users(user_side: DataFrame, set_side: DataFrame, set_rows_bound: int) -> DataFrame:
+    """Join user rows (carrying ``set_key``) to per-set rows.
+
+    Users are hash-partitioned by ``user_id`` first, into the configured
+    number of shuffle partitions, so the fan-out to recipes runs in parallel
+    and a per-user window afterwards needs no further shuffle.  The per-set
+    side is broadcast only when its measured row bound is small; otherwise
+    both sides shuffle on the set key and adaptive skew handling splits a set
+    shared by very many users.
+    """
+    parts = int(user_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = user_side.repartition(parts, "user_id")
+    if set_rows_bound <= MAX_SET_SIDE_ROWS:
+        set_side = F.broadcast(set_side)
+    return spread.join(set_side, "set_key")
 
 
-def candidates(users: DataFrame, recipes: DataFrame, set_recipes: DataFrame | None = None) -> DataFrame:
+def candidates(users: DataFrame, recipes: DataFrame, elig: Eligibility | None = None) -> DataFrame:
     """Eligible pairs with user preferences and recipe features side by side."""
-    if set_recipes is None:
-        set_recipes = eligible_with_recipes(users, recipes)
-    return preference_side(users).join(set_recipes, "set_key").drop("set_key")
+    elig = elig or eligibility(users, recipes)
+    return attach_users(preference_side(users), elig.with_recipes, elig.set_rows_bound).drop("set_key")
 
 
 def feature_columns(strength_match) -> list:

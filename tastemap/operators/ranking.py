@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tastemap.functions.lists import equipment_set
 from tastemap.functions.scoring import distance_score, rank_key, usable_rating
 from tastemap.operators.candidates import (
+    Eligibility,
+    attach_users,
     candidates,
-    eligible_with_recipes,
+    eligibility,
     preference_side,
-    recipe_side,
-    set_eligibility,
     user_sets,
 )
 from tastemap.operators.history import PROFILE_AXES, decayed_popularity, taste_profiles
@@ -57,10 +57,10 @@ def recommend_content(
     recipes: DataFrame,
     weights: Mapping[str, float] | None = None,
     n: int = DEFAULT.top_n,
-    set_recipes: DataFrame | None = None,
+    elig: Eligibility | None = None,
 ) -> DataFrame:
     """Per user, the ``n`` makeable recipes closest to their stated taste."""
-    scored = content_scores(candidates(users, recipes, set_recipes), weights)
+    scored = content_scores(candidates(users, recipes, elig), weights)
     return top_n(scored, n).select(*RANKING_COLUMNS)
 
 
@@ -69,11 +69,11 @@ def recommend_weighted_content(
     recipes: DataFrame,
     weights: Mapping[str, float] | None = None,
     n: int = DEFAULT.top_n,
-    set_recipes: DataFrame | None = None,
+    elig: Eligibility | None = None,
 ) -> DataFrame:
     """Content ranking under per-axis weights (preset weights by default)."""
     weights = DEFAULT.weights if weights is None else weights
-    return recommend_content(users, recipes, weights, n, set_recipes)
+    return recommend_content(users, recipes, weights, n, elig)
 
 
 def recommend_popular(
@@ -83,7 +83,7 @@ def recommend_popular(
     n: int = DEFAULT.top_n,
     popularity: DataFrame | None = None,
     params: Params = DEFAULT,
-    set_eligible: DataFrame | None = None,
+    elig: Eligibility | None = None,
 ) -> DataFrame:
     """Per user, the ``n`` most popular makeable recipes.
 
@@ -93,13 +93,12 @@ def recommend_popular(
     """
     if popularity is None:
         popularity = decayed_popularity(interactions, params)
-    if set_eligible is None:
-        set_eligible = set_eligibility(users, recipes)
-    scored = set_eligible.join(popularity.select("recipe_id", "score"), "recipe_id", "left").select(
+    elig = elig or eligibility(users, recipes)
+    scored = elig.by_set.join(popularity.select("recipe_id", "score"), "recipe_id", "left").select(
         "set_key", "recipe_id", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")
     )
     per_set = top_n(scored, n, key="set_key")
-    return user_sets(users).join(per_set, "set_key").select(*RANKING_COLUMNS)
+    return attach_users(user_sets(users), per_set, elig.sets * n).select(*RANKING_COLUMNS)
 
 
 def recommend_from_history(
@@ -111,20 +110,15 @@ def recommend_from_history(
     n: int = DEFAULT.top_n,
     params: Params = DEFAULT,
     profiles: DataFrame | None = None,
-    set_recipes: DataFrame | None = None,
+    elig: Eligibility | None = None,
 ) -> DataFrame:
     """Per user with a learned profile, the ``n`` makeable recipes closest to
     it over five axes (four tastes and strength)."""
     weights = {a: 1.0 for a in PROFILE_AXES} if weights is None else weights
     if profiles is None:
         profiles = taste_profiles(interactions, recipes, decay, params)
-    if set_recipes is None:
-        set_recipes = eligible_with_recipes(users, recipes)
-    pairs = (
-        user_sets(users)
-        .join(profiles, "user_id")
-        .join(set_recipes, "set_key")
-    )
+    elig = elig or eligibility(users, recipes)
+    pairs = attach_users(user_sets(users).join(profiles, "user_id"), elig.with_recipes, elig.set_rows_bound)
     recipe_value = {**{a: F.col(f"taste_{a}") for a in TASTE_AXES}, "strength": F.col("strength_norm")}
     score = distance_score({a: (recipe_value[a], F.col(a)) for a in PROFILE_AXES}, weights)
     scored = _scored_only(pairs.select("user_id", "recipe_id", score.alias("score")))
@@ -147,15 +141,12 @@ def recommend_all_strategies(
     branches, so Spark computes and broadcasts it once and reuses the
     exchange.
     """
-    set_eligible = set_eligibility(users, recipes)
-    set_recipes = set_eligible.join(recipe_side(recipes), "recipe_id")
+    elig = eligibility(users, recipes)
     branches = {
-        "content_only": recommend_content(users, recipes, None, n, set_recipes),
-        "weighted_content": recommend_weighted_content(users, recipes, None, n, set_recipes),
-        "popularity": recommend_popular(users, recipes, interactions, n, params=params, set_eligible=set_eligible),
-        "history": recommend_from_history(
-            users, recipes, interactions, params.profile_decay, None, n, params, set_recipes=set_recipes
-        ),
+        "content_only": recommend_content(users, recipes, None, n, elig),
+        "weighted_content": recommend_weighted_content(users, recipes, None, n, elig),
+        "popularity": recommend_popular(users, recipes, interactions, n, params=params, elig=elig),
+        "history": recommend_from_history(users, recipes, interactions, params.profile_decay, None, n, params, elig=elig),
     }
     tagged = [df.select(F.lit(name).alias("strategy"), *RANKING_COLUMNS) for name, df in branches.items()]
     out = tagged[0]

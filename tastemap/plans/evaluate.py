@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.scoring import distance_score, like_label
 from tastemap.operators import evaluation as ev
 from tastemap.operators import ranking
-from tastemap.operators.candidates import recipe_side
+from tastemap.operators.candidates import eligibility, recipe_side
 from tastemap.operators.collaborative import predicted_ratings
 from tastemap.operators.prepare import rated_history
 from tastemap.operators.tuning import tune_profile_weights as tune_trials
@@ -64,11 +64,11 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     and its score reported under every name that uses it.
     """
     t = Tables(spark, data_dir)
-    content = ranking.recommend_content(t.users, t.recipes)
+    elig = eligibility(t.users, t.recipes)
     rankings = {
-        "content_only": content,
-        "weighted_content": ranking.recommend_weighted_content(t.users, t.recipes),
-        "popularity": ranking.recommend_popular(t.users, t.recipes, t.interactions_train),
+        "content_only": ranking.recommend_content(t.users, t.recipes, elig=elig),
+        "weighted_content": ranking.recommend_weighted_content(t.users, t.recipes, elig=elig),
+        "popularity": ranking.recommend_popular(t.users, t.recipes, t.interactions_train, elig=elig),
     }
     tagged = None
     for name, df in rankings.items():

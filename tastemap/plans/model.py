@@ -85,7 +85,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, frame = _train(spark, data_dir)
     path = model_path(spark, data_dir)
     save_model(model, path)
-    loaded = load_model(path)
+    loaded = load_model(path, spark.newSession())
     held = frame.where("holdout")
     a = tr.predict_like(model, held).select("seq", F.col("probability").alias("probability_fitted"))
     b = tr.predict_like(loaded, held).select("seq", F.col("probability").alias("probability_loaded"))

@@ -24,10 +24,14 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    """Restore a saved model; a missing or unreadable model is an error."""
+def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Restore a saved model, optionally through another session; a missing
+    or unreadable model is an error."""
     try:
-        return PipelineModel.load(path)
+        reader = PipelineModel.read()
+        if session is not None:
+            reader = reader.session(session)
+        return reader.load(path)
     except Exception as err:
         raise FileNotFoundError(f"no saved like model at {path}") from err
 
