@@ -57,7 +57,8 @@ def relevance_lookup(ranking: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
-def _gain(rating, rank):
+def discounted_gain(rating, rank):
+    """Linear gain rating / 5, discounted by log2(rank + 1)."""
     return (rating / F.lit(5.0)) / F.log2(rank.cast("double") + F.lit(1.0))
 
 
@@ -65,7 +66,7 @@ def ideal_ranking(truth: DataFrame, n: int = DEFAULT.top_n) -> DataFrame:
     """Each user's ``n`` highest true ratings with their discounted gains."""
     order = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("recipe_id").asc())
     top = truth.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return top.select("user_id", "rank", "recipe_id", "rating", _gain(F.col("rating"), F.col("rank")).alias("gain"))
+    return top.select("user_id", "rank", "recipe_id", "rating", discounted_gain(F.col("rating"), F.col("rank")).alias("gain"))
 
 
 def ndcg_per_user(ranking: DataFrame, truth: DataFrame, n: int = DEFAULT.top_n) -> DataFrame:
@@ -78,7 +79,7 @@ def ndcg_per_user(ranking: DataFrame, truth: DataFrame, n: int = DEFAULT.top_n)
     ranked = ranking.where(F.col("rank") <= n)
     hits = ranked.join(truth.select("user_id", "recipe_id", "rating"), ["user_id", "recipe_id"], "left")
     dcg = hits.groupBy("user_id").agg(
-        F.sum(F.coalesce(_gain(F.col("rating"), F.col("rank")), F.lit(0.0))).alias("dcg")
+        F.sum(F.coalesce(discounted_gain(F.col("rating"), F.col("rank")), F.lit(0.0))).alias("dcg")
     )
     idcg = ideal_ranking(truth, n).groupBy("user_id").agg(F.sum("gain").alias("idcg"))
     scored = idcg.join(dcg, "user_id", "left")
@@ -99,10 +100,10 @@ def tagged_ndcg(rankings: DataFrame, truth: DataFrame, names: list[str], n: int
     """
     ranked = rankings.where(F.col("rank") <= n)
     hits = ranked.join(truth.select("split", "user_id", "recipe_id", "rating"), ["user_id", "recipe_id"])
-    dcg = hits.groupBy("strategy", "split", "user_id").agg(F.sum(_gain(F.col("rating"), F.col("rank"))).alias("dcg"))
+    dcg = hits.groupBy("strategy", "split", "user_id").agg(F.sum(discounted_gain(F.col("rating"), F.col("rank"))).alias("dcg"))
     order = Window.partitionBy("split", "user_id").orderBy(F.col("rating").desc(), F.col("recipe_id").asc())
     ideal = truth.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    idcg = ideal.groupBy("split", "user_id").agg(F.sum(_gain(F.col("rating"), F.col("rank"))).alias("idcg"))
+    idcg = ideal.groupBy("split", "user_id").agg(F.sum(discounted_gain(F.col("rating"), F.col("rank"))).alias("idcg"))
     per_strategy = idcg.withColumn("strategy", F.explode(F.array(*[F.lit(s) for s in names])))
     scored = per_strategy.join(dcg, ["strategy", "split", "user_id"], "left")
     ndcg = F.when(F.col("dcg").isNull() | (F.col("idcg") <= 0), F.lit(0.0)).otherwise(F.col("dcg") / F.col("idcg"))

@@ -75,7 +75,7 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
     Streaming checkpoints, saved models and lineage-cutting tables live there,
     never on a machine-local disk.  The location comes from the session's
-    ``spark.checkpoint.dir``; it must be set.
+    ``spark.checkpoint.dir``.
     """
     return os.path.join(_checkpoint_root(spark), "tastemap", purpose, uuid.uuid4().hex)
 
@@ -92,11 +92,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` is the setting to use.  A session without it
+    falls back to a folder under the warehouse location, which a cluster
+    also keeps on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir"
     )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_tastemap_checkpoints"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
