@@ -297,3 +297,47 @@ __all__ = [
     "cold_users",
     "preference_side",
 ]
+
+
+def enrich_recommendations(
+    ranking: DataFrame, users: DataFrame, recipes: DataFrame, flags: DataFrame, params: Params = DEFAULT
+) -> DataFrame:
+    """Ranked rows with the recipe's display name, the score rounded half-even
+    to two places for display, the user's cold-start flag and the explained
+    details (reason wording, flavour profile with raw strength, equipment).
+    Runs after the top-N cut, so only N rows per user are enriched."""
+    explained = explain_recommendations(ranking, users, recipes, params)
+    names = recipes.select("recipe_id", F.coalesce(F.trim(F.col("name")), F.lit("Unnamed recipe")).alias("name"))
+    scores = ranking.select("user_id", "rank", "score")
+    return (
+        explained.join(scores, ["user_id", "rank"])
+        .join(names, "recipe_id")
+        .join(flags, "user_id")
+        .select(
+            "user_id",
+            "rank",
+            "recipe_id",
+            "name",
+            F.bround("score", 2).alias("score"),
+            F.col("is_cold").alias("is_cold_start"),
+            F.struct(
+                reason_text(F.col("reason")).alias("justification"),
+                F.struct(*TASTE_AXES, "strength").alias("flavor"),
+                "equipment",
+            ).alias("details"),
+        )
+    )
+
+
+def nest_recommendations(enriched: DataFrame, flags: DataFrame) -> DataFrame:
+    """One record per user: ``user_id``, ``is_cold_start`` and the ranked
+    recommendations as an array (empty for users with none).  The per-user
+    collection holds at most N rows."""
+    item = F.struct("rank", "recipe_id", "name", "score", "is_cold_start", "details")
+    lists = enriched.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    empty = F.array().cast(lists.schema["items"].dataType)
+    return flags.join(lists, "user_id", "left").select(
+        "user_id",
+        F.col("is_cold").alias("is_cold_start"),
+        F.transform(F.coalesce("items", empty), lambda r: r.dropFields("rank")).alias("recommendations"),
+    )

@@ -204,3 +204,24 @@ def test_roc_auc_one_class(spark):
 def test_negative_n_is_rejected(tables):
     with pytest.raises(ValueError):
         ranking.recommend_content(tables["users"], tables["recipes"], n=-1)
+
+
+def test_nested_export_keeps_users_without_results(tables):
+    spark = tables["users"].sparkSession
+    users = tables["users"].unionByName(
+        spark.createDataFrame([("u9", 0.5, 0.5, 0.5, 0.5, 3, None, None, None)], USERS)
+    )
+    flags = ranking.cold_users(users, tables["train"])
+    ranked = ranking.recommend_content(users, tables["recipes"])
+    records = {
+        r["user_id"]: r
+        for r in ranking.nest_recommendations(ranking.enrich_recommendations(ranked, users, tables["recipes"], flags), flags).collect()
+    }
+    assert set(records) == {"u1", "u2", "u3", "u9"}
+    assert records["u9"]["recommendations"] == []
+    assert records["u3"]["is_cold_start"] is True
+    first = records["u1"]["recommendations"][0]
+    assert (first["recipe_id"], first["score"], first["name"]) == ("r1", 1.0, "Exact")
+    assert first["details"]["flavor"]["strength"] == 5.0
+    assert first["details"]["equipment"] == ["grinder", "machine"]
+    assert [r["recipe_id"] for r in records["u1"]["recommendations"]] == ["r1", "r4", "r5", "r2"]
