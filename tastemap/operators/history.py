@@ -32,12 +32,19 @@ def with_time_features(events: DataFrame, params: Params = DEFAULT) -> DataFrame
     )
 
 
-def interaction_history(interactions: DataFrame, recipes: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Rated events of known recipes with recipe features and time features."""
+def interaction_history(
+    interactions: DataFrame, recipes: DataFrame, params: Params = DEFAULT, rated: DataFrame | None = None
+) -> DataFrame:
+    """Rated events of known recipes with recipe features and time features.
+
+    ``rated`` may pass in already de-duplicated rated events, so several
+    aggregations of one job share a single scan and shuffle of the events.
+    """
     items = recipe_side(recipes).select(
         "recipe_id", *[F.col(f"taste_{a}").alias(a) for a in TASTE_AXES], "strength_norm"
     )
-    joined = rated_history(interactions).join(items, "recipe_id")
+    rated = rated_history(interactions) if rated is None else rated
+    joined = rated.join(items, "recipe_id")
     return with_time_features(joined, params).select(
         "seq",
         "user_id",
@@ -53,13 +60,15 @@ def interaction_history(interactions: DataFrame, recipes: DataFrame, params: Par
     )
 
 
-def decayed_popularity(interactions: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def decayed_popularity(interactions: DataFrame, params: Params = DEFAULT, rated: DataFrame | None = None) -> DataFrame:
     """Per recipe: sum of decay weights over rated events, and their count.
 
     The rating's value plays no part; an event without a timestamp counts in
-    ``rated_rows`` but adds no weight.
+    ``rated_rows`` but adds no weight.  Standing alone it de-duplicates only
+    the three columns it needs; ``rated`` may pass in shared rated events.
     """
-    rated = rated_history(interactions, ("seq", "recipe_id", "timestamp"))
+    if rated is None:
+        rated = rated_history(interactions, ("seq", "recipe_id", "timestamp"))
     weight = decay_weight(
         age_days(F.col("timestamp"), params.as_of), params.popularity_decay, params.popularity_floor
     )
@@ -91,12 +100,16 @@ def profiles_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def taste_profiles(
-    interactions: DataFrame, recipes: DataFrame, decay: float | None = None, params: Params = DEFAULT
+    interactions: DataFrame,
+    recipes: DataFrame,
+    decay: float | None = None,
+    params: Params = DEFAULT,
+    rated: DataFrame | None = None,
 ) -> DataFrame:
     """Per user: recency- and time-of-day-weighted mean of the tastes and
     strength of the recipes they rated."""
     decay = params.profile_decay if decay is None else decay
-    terms = profile_terms(interaction_history(interactions, recipes, params), decay, params)
+    terms = profile_terms(interaction_history(interactions, recipes, params, rated), decay, params)
     sums = terms.groupBy("user_id").agg(
         F.sum("w").alias("weight_sum"), *[F.sum(f"wx_{a}").alias(f"sum_{a}") for a in PROFILE_AXES]
     )

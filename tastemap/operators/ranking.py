@@ -25,6 +25,7 @@ from tastemap.operators.candidates import (
     user_sets,
 )
 from tastemap.operators.history import PROFILE_AXES, decayed_popularity, taste_profiles
+from tastemap.operators.prepare import rated_history
 from tastemap.settings import DEFAULT, TASTE_AXES, Params
 
 RANKING_COLUMNS = ("user_id", "rank", "recipe_id", "score")
@@ -137,16 +138,21 @@ def recommend_all_strategies(
 ) -> DataFrame:
     """The four non-learned rankings in one plan, tagged by strategy.
 
-    Eligibility (and its recipe features) is one DataFrame shared by all four
-    branches, so Spark computes and broadcasts it once and reuses the
-    exchange.
+    Eligibility (with its recipe features) and the de-duplicated rated
+    events are each one DataFrame shared by the branches that need them, so
+    Spark computes them once and reuses the exchanges.
     """
     elig = eligibility(users, recipes)
+    rated = rated_history(interactions)
+    popularity = decayed_popularity(interactions, params, rated)
+    profiles = taste_profiles(interactions, recipes, params.profile_decay, params, rated)
     branches = {
         "content_only": recommend_content(users, recipes, None, n, elig),
         "weighted_content": recommend_weighted_content(users, recipes, None, n, elig),
-        "popularity": recommend_popular(users, recipes, interactions, n, params=params, elig=elig),
-        "history": recommend_from_history(users, recipes, interactions, params.profile_decay, None, n, params, elig=elig),
+        "popularity": recommend_popular(users, recipes, None, n, popularity, params, elig),
+        "history": recommend_from_history(
+            users, recipes, interactions, params.profile_decay, None, n, params, profiles, elig
+        ),
     }
     tagged = [df.select(F.lit(name).alias("strategy"), *RANKING_COLUMNS) for name, df in branches.items()]
     out = tagged[0]
