@@ -129,7 +129,7 @@ class TreeSettings:
     max_rounds: int = 2000
     subsample: float = 1.0
     feature_fraction: float = 1.0
-    validation_tol: float = 0.01
+    validation_tol: float = 0.001
     seed: int = DEFAULT.seed
 
 
@@ -162,10 +162,15 @@ def training_frame(features: DataFrame, params: Params = DEFAULT) -> DataFrame:
     round and every trial re-reads it, and a lost executor then recovers
     from the written copy instead of recomputing the joins.
     """
-    ensure_checkpoint_dir(features.sparkSession)
+    spark = features.sparkSession
+    ensure_checkpoint_dir(spark)
     split = stratified_split(features, params.holdout_fraction, params.seed)
     framed, _ = with_class_weight(split)
-    return framed.withColumn("like", F.col("like").cast("double")).checkpoint(eager=True)
+    # Spread the rows over every core: each boosting round is a pass over
+    # the whole frame, so its parallelism is the number of partitions.
+    parts = spark.sparkContext.defaultParallelism
+    framed = framed.withColumn("like", F.col("like").cast("double")).repartition(parts)
+    return framed.checkpoint(eager=True)
 
 
 def fit_like_model(frame: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineModel:

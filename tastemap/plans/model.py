@@ -168,11 +168,10 @@ def _auc_value(model, frame) -> float:
     return float(tr.holdout_auc(model, frame).first()["auc"] or 0.0)
 
 
-def tune_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every model_trials setting on one checkpointed split, keep the best
-    holdout AUC (ties to the lowest trial id), refit it with more rounds and
-    save it.  Settings the learner lacks (leaf count, L1/L2 penalties) are
-    recorded in the trial table but not used."""
+def _trials(spark: SparkSession, data_dir: str):
+    """Fit every model_trials setting on one checkpointed split and measure
+    its holdout AUC.  Returns the split, the trial rows, the (trial_id, auc)
+    results and the best trial row (highest AUC, ties to the lowest id)."""
     t = Tables(spark, data_dir)
     frame = tr.training_frame(_features(spark, data_dir))
     trials = t.model_trials.orderBy("trial_id").collect()
@@ -180,11 +179,28 @@ def tune_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in trials:
         model = tr.fit_like_model(frame, _trial_settings(row, TRIAL_ROUNDS))
         results.append((int(row["trial_id"]), _auc_value(model, frame)))
-    best_id = min(results, key=lambda r: (-r[1], r[0]))[0] if results else None
-    if best_id is not None:
+    best = None
+    if results:
+        best_id = min(results, key=lambda r: (-r[1], r[0]))[0]
         best = next(r for r in trials if int(r["trial_id"]) == best_id)
-        refit = tr.fit_like_model(frame, _trial_settings(best, REFIT_ROUNDS))
-        save_model(refit, model_path(spark, data_dir))
+    return frame, results, best
+
+
+def _refit(spark: SparkSession, data_dir: str, frame, best):
+    model = tr.fit_like_model(frame, _trial_settings(best, REFIT_ROUNDS))
+    save_model(model, model_path(spark, data_dir))
+    return model
+
+
+def tune_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every model_trials setting on one checkpointed split, keep the best
+    holdout AUC (ties to the lowest trial id), refit it with more rounds and
+    save it.  Settings the learner lacks (leaf count, L1/L2 penalties) are
+    recorded in the trial table but not used."""
+    frame, results, best = _trials(spark, data_dir)
+    if best is not None:
+        _refit(spark, data_dir, frame, best)
+    best_id = int(best["trial_id"]) if best is not None else None
     rows = [(tid, auc, tid == best_id) for tid, auc in results]
     return spark.createDataFrame(rows, "trial_id bigint, auc double, is_best boolean")
 
@@ -192,14 +208,12 @@ def tune_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best tuned setting on the same 80% with up to 2,000 rounds,
     save it, and report its holdout AUC and the rounds it kept."""
-    t = Tables(spark, data_dir)
-    board = tune_like_model(spark, data_dir).where("is_best").first()
-    frame = tr.training_frame(_features(spark, data_dir))
-    best = t.model_trials.where(F.col("trial_id") == board["trial_id"]).first()
-    model = tr.fit_like_model(frame, _trial_settings(best, REFIT_ROUNDS))
-    save_model(model, model_path(spark, data_dir))
+    frame, _, best = _trials(spark, data_dir)
+    if best is None:
+        return spark.createDataFrame([], "trial_id bigint, auc double, rounds int")
+    model = _refit(spark, data_dir, frame, best)
     return spark.createDataFrame(
-        [(int(board["trial_id"]), _auc_value(model, frame), tr.rounds_used(model))],
+        [(int(best["trial_id"]), _auc_value(model, frame), tr.rounds_used(model))],
         "trial_id bigint, auc double, rounds int",
     )
 
