@@ -126,6 +126,47 @@ def recommend_from_history(
     return top_n(scored, n).select(*RANKING_COLUMNS)
 
 
+def taste_rankings(
+    users: DataFrame,
+    recipes: DataFrame,
+    stated: Mapping[str, Mapping[str, float]],
+    learned: Mapping[str, Mapping[str, float]] | None = None,
+    profiles: DataFrame | None = None,
+    n: int = DEFAULT.top_n,
+    elig: Eligibility | None = None,
+) -> DataFrame:
+    """Several distance rankings from one fan-out of users to recipes.
+
+    ``stated`` maps a strategy name to axis weights over the four tastes,
+    scored against the user's stated preferences; ``learned`` maps names to
+    weights over the five profile axes, scored against ``profiles``.  Every
+    eligible pair is produced once, scored for every strategy and exploded
+    into one row per strategy; the top-N window then runs per (strategy,
+    user) on data already partitioned by user.  Equal to running each
+    strategy on its own.
+    """
+    elig = elig or eligibility(users, recipes)
+    learned = learned or {}
+    prefs = preference_side(users)
+    if learned:
+        prefs = prefs.join(
+            profiles.select("user_id", *[F.col(a).alias(f"profile_{a}") for a in PROFILE_AXES]), "user_id", "left"
+        )
+    pairs = attach_users(prefs, elig.with_recipes, elig.set_rows_bound)
+    scored = []
+    for name, weights in stated.items():
+        score = distance_score({a: (F.col(f"taste_{a}"), F.col(f"taste_pref_{a}")) for a in TASTE_AXES}, weights)
+        scored.append(F.struct(F.lit(name).alias("strategy"), score.alias("score")))
+    recipe_value = {**{a: F.col(f"taste_{a}") for a in TASTE_AXES}, "strength": F.col("strength_norm")}
+    for name, weights in learned.items():
+        score = distance_score({a: (recipe_value[a], F.col(f"profile_{a}")) for a in PROFILE_AXES}, weights)
+        scored.append(F.struct(F.lit(name).alias("strategy"), score.alias("score")))
+    long = pairs.select("user_id", "recipe_id", F.explode(F.array(*scored)).alias("s")).select(
+        "s.strategy", "user_id", "recipe_id", "s.score"
+    )
+    return top_n(_scored_only(long), n, key=["strategy", "user_id"]).select("strategy", *RANKING_COLUMNS)
+
+
 STRATEGIES = ("content_only", "weighted_content", "popularity", "history")
 
 
@@ -138,27 +179,25 @@ def recommend_all_strategies(
 ) -> DataFrame:
     """The four non-learned rankings in one plan, tagged by strategy.
 
-    Eligibility (with its recipe features) and the de-duplicated rated
-    events are each one DataFrame shared by the branches that need them, so
-    Spark computes them once and reuses the exchanges.
+    The three distance rankings share one fan-out of users to recipes
+    (``taste_rankings``); eligibility and the de-duplicated rated events are
+    each computed once for all branches.
     """
     elig = eligibility(users, recipes)
     rated = rated_history(interactions)
     popularity = decayed_popularity(interactions, params, rated)
     profiles = taste_profiles(interactions, recipes, params.profile_decay, params, rated)
-    branches = {
-        "content_only": recommend_content(users, recipes, None, n, elig),
-        "weighted_content": recommend_weighted_content(users, recipes, None, n, elig),
-        "popularity": recommend_popular(users, recipes, None, n, popularity, params, elig),
-        "history": recommend_from_history(
-            users, recipes, interactions, params.profile_decay, None, n, params, profiles, elig
-        ),
-    }
-    tagged = [df.select(F.lit(name).alias("strategy"), *RANKING_COLUMNS) for name, df in branches.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
+    by_taste = taste_rankings(
+        users,
+        recipes,
+        stated={"content_only": {a: 1.0 for a in TASTE_AXES}, "weighted_content": params.weights},
+        learned={"history": {a: 1.0 for a in PROFILE_AXES}},
+        profiles=profiles,
+        n=n,
+        elig=elig,
+    )
+    popular = recommend_popular(users, recipes, None, n, popularity, params, elig)
+    return by_taste.unionByName(popular.select(F.lit("popularity").alias("strategy"), *RANKING_COLUMNS))
 
 
 def cold_users(users: DataFrame, interactions: DataFrame) -> DataFrame:

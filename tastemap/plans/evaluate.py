@@ -65,15 +65,13 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     elig = eligibility(t.users, t.recipes)
-    rankings = {
-        "content_only": ranking.recommend_content(t.users, t.recipes, elig=elig),
-        "weighted_content": ranking.recommend_weighted_content(t.users, t.recipes, elig=elig),
-        "popularity": ranking.recommend_popular(t.users, t.recipes, t.interactions_train, elig=elig),
-    }
-    tagged = None
-    for name, df in rankings.items():
-        part = df.select(F.lit(name).alias("strategy"), *ranking.RANKING_COLUMNS)
-        tagged = part if tagged is None else tagged.unionByName(part)
+    unit = {a: 1.0 for a in TASTE_AXES}
+    by_taste = ranking.taste_rankings(
+        t.users, t.recipes, stated={"content_only": unit, "weighted_content": DEFAULT.weights}, elig=elig
+    )
+    popular = ranking.recommend_popular(t.users, t.recipes, t.interactions_train, elig=elig)
+    tagged = by_taste.unionByName(popular.select(F.lit("popularity").alias("strategy"), *ranking.RANKING_COLUMNS))
+    rankings = ("content_only", "weighted_content", "popularity")
     truth = ev.ground_truth(t.interactions_val)
     means = ev.mean_ndcg(tagged, {"interactions_val": truth}, list(rankings))
     names = spark.createDataFrame(list(LEADERBOARD.items()), "strategy string, ranking string")
