@@ -11,10 +11,16 @@ RECIPE_STATS = ("taste_bitterness", "taste_sweetness", "taste_acidity", "taste_b
 USER_STATS = ("taste_pref_bitterness", "taste_pref_sweetness", "taste_pref_acidity", "taste_pref_body")
 
 
-def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_dataset(spark: SparkSession, data_dir: str, show_preview: bool = True) -> DataFrame:
     """Missing values of every column and summary statistics of the taste
-    and rating columns of recipes, users and training rows."""
+    and rating columns of recipes, users and training rows.  Also shows the
+    first three rows of each table by its key (a distributed top three, not a
+    sort of the table)."""
     t = Tables(spark, data_dir)
+    if show_preview:
+        for name, rows in previews(spark, data_dir).items():
+            print(f"first rows of {name}:")
+            rows.show(truncate=40)
     return profiling.profile_dataset(
         {
             "recipes": (t.recipes, RECIPE_STATS),
