@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from tastemap.functions.lists import equipment_set, set_key
 from tastemap.functions.scoring import normalized_strength
-from tastemap.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
+from tastemap.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, salted_join
 from tastemap.operators.prepare import recipe_equipment, user_equipment
 from tastemap.settings import DEFAULT, TASTE_AXES
 
@@ -159,14 +159,14 @@ def attach_users(user_side: DataFrame, set_side: DataFrame, set_rows_bound: int)
     number of shuffle partitions, so the fan-out to recipes runs in parallel
     and a per-user window afterwards needs no further shuffle.  The per-set
     side is broadcast only when its measured row bound is small; otherwise
-    both sides shuffle on the set key and adaptive skew handling splits a set
-    shared by very many users.
+    both sides shuffle on the set key, with the users of very common sets
+    salted so that no task receives all of them.
     """
     parts = int(user_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = user_side.repartition(parts, "user_id")
     if set_rows_bound <= MAX_SET_SIDE_ROWS:
-        set_side = F.broadcast(set_side)
-    return spread.join(set_side, "set_key")
+        return spread.join(F.broadcast(set_side), "set_key")
+    return salted_join(spread, set_side, "set_key", "user_id")
 
 
 def candidates(users: DataFrame, recipes: DataFrame, elig: Eligibility | None = None) -> DataFrame:

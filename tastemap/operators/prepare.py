@@ -21,15 +21,14 @@ def distinct_events(interactions: DataFrame, columns: tuple[str, ...] = EVENT_CO
 
     Re-delivered rows are exact copies of an earlier row with the same
     ``seq``, so de-duplicating whole rows equals de-duplicating by ``seq``.
-    Copies arrive long after the original, so they rarely share an input
-    partition and a map-side combine would hash every row for nothing.  The
-    rows are therefore hash-partitioned by ``seq`` first and de-duplicated
-    after the shuffle (a hash aggregation with the columns as keys, no sort),
-    in parallel across all shuffle partitions.
+    Whole-row ``distinct`` is a hash aggregation with every column as key.
+    It combines map-side, so even an event re-delivered so often that its
+    copies are a third of the table leaves each input partition as one row,
+    and no task downstream receives the whole group.
     """
     if "seq" not in columns:
         raise ValueError("columns must include seq")
-    return interactions.select(*columns).repartition("seq").distinct()
+    return interactions.select(*columns).distinct()
 
 
 def rated_history(interactions: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tastemap.functions.scoring import usable_rating
+from tastemap.operators.joins import salted_join
 from tastemap.operators.prepare import rated_history
 
 QUANTILES = (0.25, 0.5, 0.75)
@@ -118,7 +119,7 @@ def unknown_users(users: DataFrame, splits: Mapping[str, DataFrame]) -> DataFram
     their distinct event counts."""
     parts = []
     for name, split in splits.items():
-        orphans = split.join(users.select("user_id"), "user_id", "left_anti")
+        orphans = salted_join(split, users.select("user_id"), "user_id", "seq", how="left_anti")
         per_seq = orphans.groupBy("user_id", "seq").agg(F.max(usable_rating(F.col("rating")).cast("int")).alias("rated"))
         parts.append(
             per_seq.groupBy("user_id").agg(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.scoring import like_label, normalized_strength
 from tastemap.operators.candidates import candidate_features, feature_columns
 from tastemap.operators.evaluation import roc_auc
+from tastemap.operators.joins import salted_join
 from tastemap.operators.prepare import rated_history
 from tastemap.operators.ranking import RANKING_COLUMNS, top_n
 from tastemap.settings import DEFAULT, MODEL_FEATURES, TASTE_AXES, Params, ensure_checkpoint_dir
@@ -49,7 +50,9 @@ def build_training_features(
         "preferred_strength",
         normalized_strength(F.col("preferred_strength")).alias("pref_strength_norm"),
     )
-    joined = rated.join(items, "recipe_id").join(prefs, "user_id")
+    # The catalogue is small and broadcast; users are a large dimension and
+    # one user may hold a large share of the events, hence the salted join.
+    joined = salted_join(rated.join(items, "recipe_id"), prefs, "user_id", "seq", detect_on=interactions)
     match = F.when(F.col("strength") == F.col("preferred_strength"), F.lit(1)).otherwise(F.lit(0))
     out = joined.select(
         "seq",

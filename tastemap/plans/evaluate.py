@@ -10,6 +10,7 @@ from tastemap.operators import evaluation as ev
 from tastemap.operators import ranking
 from tastemap.operators.candidates import eligibility, recipe_side
 from tastemap.operators.collaborative import predicted_ratings
+from tastemap.operators.joins import salted_join
 from tastemap.operators.prepare import rated_history
 from tastemap.operators.tuning import tune_profile_weights as tune_trials
 from tastemap.settings import DEFAULT, TASTE_AXES
@@ -130,7 +131,7 @@ def content_scored_validation(t: Tables) -> DataFrame:
         "user_id",
         *[F.coalesce(F.col(f"taste_pref_{a}"), F.lit(DEFAULT.neutral_preference)).alias(f"taste_pref_{a}") for a in TASTE_AXES],
     )
-    joined = rows.join(items, "recipe_id").join(prefs, "user_id")
+    joined = salted_join(rows.join(items, "recipe_id"), prefs, "user_id", "seq", detect_on=t.interactions_val)
     score = distance_score(
         {a: (F.col(f"taste_{a}"), F.col(f"taste_pref_{a}")) for a in TASTE_AXES}, {a: 1.0 for a in TASTE_AXES}
     )
