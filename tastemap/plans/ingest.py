@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.lists import equipment_set, is_bare_word, is_list_text, list_items
-from tastemap.functions.scoring import clean_rating, normalized_strength, usable_rating
+from tastemap.functions.scoring import normalized_strength, usable_rating
 from tastemap.operators.prepare import RECIPE_LIST_COLUMNS, USER_LIST_COLUMNS, clean_events
 from tastemap.settings import stable_folder
 from tastemap.sources.tables import SPLITS, Tables
