@@ -19,12 +19,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise leave
-    the choice to the planner and adaptive execution (a shuffled join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 # A key is hot when it holds more than this share of a detection sample.
 HOT_SHARE = 0.01
 DETECTION_FRACTION = 0.01

@@ -132,3 +132,11 @@ def normalize_equipment(recipes: DataFrame, users: DataFrame) -> DataFrame:
         F.lit("owned").alias("kind"), F.col("user_id").alias("id"), F.col("owned").alias("equipment")
     )
     return req.unionByName(own)
+
+
+def known_users(requested: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split requested ``user_id`` values into those present in ``users``
+    (exact text match) and those that are not, each listed once."""
+    ids = requested.select("user_id").distinct()
+    keys = users.select("user_id")
+    return ids.join(keys, "user_id", "left_semi"), ids.join(keys, "user_id", "left_anti")

@@ -225,3 +225,13 @@ def test_nested_export_keeps_users_without_results(tables):
     assert first["details"]["flavor"]["strength"] == 5.0
     assert first["details"]["equipment"] == ["grinder", "machine"]
     assert [r["recipe_id"] for r in records["u1"]["recommendations"]] == ["r1", "r4", "r5", "r2"]
+
+
+def test_known_users(tables):
+    from tastemap.operators.prepare import known_users
+
+    spark = tables["users"].sparkSession
+    asked = spark.createDataFrame([("u1",), ("u1",), (" u2",), ("U3",), ("u3",)], "user_id string")
+    known, unknown = known_users(asked, tables["users"])
+    assert sorted(r[0] for r in known.collect()) == ["u1", "u3"]
+    assert sorted(r[0] for r in unknown.collect()) == [" u2", "U3"]
