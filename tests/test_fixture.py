@@ -235,3 +235,22 @@ def test_known_users(tables):
     known, unknown = known_users(asked, tables["users"])
     assert sorted(r[0] for r in known.collect()) == ["u1", "u3"]
     assert sorted(r[0] for r in unknown.collect()) == [" u2", "U3"]
+
+
+def test_latest_ratings_merge_laws(tables):
+    from functools import reduce
+
+    from tastemap.plans.ingest import merge_batch
+
+    train, val = tables["train"], tables["val"]
+    whole = merge_batch(merge_batch(None, train, 0, "train"), val, 1, "val")
+    again = merge_batch(whole, val, 1, "val")
+    cols = ["user_id", "recipe_id", "rating", "seq", "source"]
+    assert sorted(whole.select(cols).collect()) == sorted(again.select(cols).collect())
+    pieces = [val.where(f"seq <= {k}").where(f"seq > {k - 2}") for k in (2, 4, 6)]
+    batched = reduce(lambda acc, part: merge_batch(acc, part, 1, "val"), pieces, merge_batch(None, train, 0, "train"))
+    assert sorted(whole.select(cols).collect()) == sorted(batched.select(cols).collect())
+    kept = {(r["user_id"], r["recipe_id"]): (r["rating"], r["source"]) for r in whole.collect()}
+    assert kept[("u1", "r1")] == (5.0, "val")
+    assert kept[("u2", "r4")] == (4.0, "val")
+    assert kept[("u2", "r3")] == (3.2, "train")
