@@ -140,3 +140,31 @@ def known_users(requested: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     ids = requested.select("user_id").distinct()
     keys = users.select("user_id")
     return ids.join(keys, "user_id", "left_semi"), ids.join(keys, "user_id", "left_anti")
+
+
+def resolve_item_features(candidates: DataFrame) -> DataFrame:
+    """Item features for scoring a candidate table whose columns may vary.
+
+    Tastes are read from ``taste_<axis>`` or a bare ``<axis>`` column;
+    ``strength_norm`` is used when present, else ``strength / 10`` (the
+    fallback scale for tables that skipped normalisation), else 0.5; any other
+    absent taste becomes 0.0.  Columns are resolved against the schema while
+    the plan is built, so the result is plain column expressions.
+    """
+    cols = set(candidates.columns)
+    out = []
+    for axis in TASTE_AXES:
+        if f"taste_{axis}" in cols:
+            out.append(F.col(f"taste_{axis}"))
+        elif axis in cols:
+            out.append(F.col(axis).alias(f"taste_{axis}"))
+        else:
+            out.append(F.lit(0.0).alias(f"taste_{axis}"))
+    if "strength_norm" in cols:
+        out.append(F.col("strength_norm"))
+    elif "strength" in cols:
+        out.append((F.col("strength").cast("double") / F.lit(10.0)).alias("strength_norm"))
+    else:
+        out.append(F.lit(0.5).alias("strength_norm"))
+    keep = [c for c in candidates.columns if c not in {f"taste_{a}" for a in TASTE_AXES} | set(TASTE_AXES) | {"strength_norm"}]
+    return candidates.select(*keep, *out)

@@ -254,3 +254,14 @@ def test_latest_ratings_merge_laws(tables):
     assert kept[("u1", "r1")] == (5.0, "val")
     assert kept[("u2", "r4")] == (4.0, "val")
     assert kept[("u2", "r3")] == (3.2, "train")
+
+
+def test_item_features_resolve_absent_columns(spark):
+    from tastemap.operators.prepare import resolve_item_features
+
+    bare = spark.createDataFrame([("r1", 0.2, 0.3, 4)], "recipe_id string, bitterness double, body double, strength int")
+    row = resolve_item_features(bare).first()
+    assert (row["taste_bitterness"], row["taste_sweetness"], row["taste_body"]) == (0.2, 0.0, 0.3)
+    assert row["strength_norm"] == 0.4
+    none = resolve_item_features(spark.createDataFrame([("r2",)], "recipe_id string")).first()
+    assert none["strength_norm"] == 0.5
