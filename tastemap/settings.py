@@ -1,8 +1,7 @@
 """Shared parameters and session helpers.
 
 Every constant the recommender depends on lives in ``Params`` so callers can
-override it per job; the defaults are the values the original application
-used.
+override it per job; the defaults are the recommender's standard settings.
 """
 
 from __future__ import annotations
@@ -66,7 +65,7 @@ DEFAULT = Params()
 
 
 def as_of_literal(as_of: str) -> Column:
-    """The reference instant as a zone-less timestamp literal."""
+    """The as-of instant as a zone-less timestamp literal."""
     return F.lit(as_of).cast("timestamp_ntz")
 
 

@@ -1,6 +1,6 @@
 """Hand-sized cases with values worked out by hand from the formulas.
 
-Three made-up users and six made-up recipes; the reference instant is
+Three made-up users and six made-up recipes; the as-of instant is
 2025-01-01 09:00 (a morning slot).
 """
 
