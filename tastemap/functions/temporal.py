@@ -1,4 +1,4 @@
-"""Time features measured against an explicit reference instant."""
+"""Time features measured against an explicit as-of instant."""
 
 from __future__ import annotations
 
