@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +15,14 @@ from pyspark.sql import functions as F
 from tastemap.functions.lists import equipment_set, is_bare_word, is_list_text, list_items
 from tastemap.functions.scoring import normalized_strength, usable_rating
 from tastemap.operators.prepare import RECIPE_LIST_COLUMNS, USER_LIST_COLUMNS, clean_events
-from tastemap.settings import stable_folder
+from tastemap.settings import shared_folder, stable_folder
 from tastemap.sources.tables import SPLITS, Tables
 
 EQUIPMENT_COLUMNS = ("required_equipment", "owned_equipment")
 
 
-def _out(spark: SparkSession, data_dir: str, name: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(stable_folder(spark, name), digest)
+def _digest(data_dir: str) -> str:
+    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
 
 
 def _valid_list(column: str):
@@ -56,9 +57,11 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read the five raw tables with declared schemas, write clean tables
     (lists as arrays, normalised strengths, one row per interaction ``seq``
     with NaN ratings as NULL) and quarantined rows with the offending column,
-    and report counts per table.  Outputs are overwritten, so a rerun after a
-    stop leaves no duplicates or partial tables."""
-    out_dir = out_dir or _out(spark, data_dir, "clean")
+    and report counts per table.  Each run writes into a fresh folder (by
+    default one under the shared checkpoint location; ``out_dir`` must not
+    exist yet), so a rerun after a stop never mixes with a partial earlier
+    run and nothing is deleted."""
+    out_dir = out_dir or shared_folder(spark, os.path.join("clean", _digest(data_dir)))
     t = Tables(spark, data_dir)
     reports = []
     for name, df, columns, strength, norm in (
@@ -66,13 +69,13 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         ("users", t.users, USER_LIST_COLUMNS, "preferred_strength", "pref_strength_norm"),
     ):
         clean, quarantine, counts = _entity_table(df, columns, strength, norm)
-        clean.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-        quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", name))
+        clean.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+        quarantine.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine", name))
         reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
     for name in SPLITS:
         df = t.split(name)
         clean = clean_events(df)
-        clean.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        clean.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
         counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct("seq").alias("distinct_seq")).select(
             F.lit(name).alias("table_name"),
             "rows_read",
@@ -97,11 +100,17 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 SOURCES = {"interactions_train": "train", "interactions_val": "val", "interactions_val_cold": "val_cold"}
 
 
-def _committed(spark: SparkSession, log: str) -> set[str]:
+def _committed(spark: SparkSession, log: str) -> dict[str, str]:
+    """Committed batches and the table version each produced."""
     try:
-        return {r["batch"] for r in spark.read.parquet(log).select("batch").distinct().collect()}
+        rows = spark.read.parquet(log).collect()
     except AnalysisException:
-        return set()
+        return {}
+    latest: dict[str, tuple[int, str]] = {}
+    for r in rows:
+        if r["batch"] not in latest or r["committed_ns"] > latest[r["batch"]][0]:
+            latest[r["batch"]] = (r["committed_ns"], r["path"])
+    return {batch: path for batch, (_, path) in latest.items()}
 
 
 def merge_batch(table: DataFrame | None, batch: DataFrame, order: int, source: str) -> DataFrame:
@@ -135,21 +144,25 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     keyed by (user, recipe), where the latest rated row wins.
 
     Each split is one batch.  After a batch is merged, the new table version
-    is written and the batch is recorded in a commit log; a rerun skips
-    committed batches and resumes from the newest version.
+    is written to a fresh folder and then recorded in an append-only commit
+    log; a rerun skips committed batches and resumes from the newest
+    committed version, and an uncommitted attempt is simply never read.
     """
-    out_dir = out_dir or _out(spark, data_dir, "latest_ratings")
+    out_dir = out_dir or os.path.join(stable_folder(spark, "latest_ratings"), _digest(data_dir))
     log = os.path.join(out_dir, "commits")
     done = _committed(spark, log)
     table = None
     t = Tables(spark, data_dir)
     for order, (name, source) in enumerate(SOURCES.items()):
-        version_path = os.path.join(out_dir, f"version={order}")
         if name in done:
-            table = spark.read.parquet(version_path)
+            table = spark.read.parquet(done[name])
             continue
+        version_path = os.path.join(out_dir, f"version={order}", f"attempt={uuid.uuid4().hex}")
         merged = merge_batch(table, t.split(name), order, source)
-        merged.write.mode("overwrite").parquet(version_path)
-        spark.createDataFrame([(name, order)], "batch string, version int").write.mode("append").parquet(log)
+        merged.write.mode("errorifexists").parquet(version_path)
+        commit = spark.createDataFrame(
+            [(name, order, version_path, time.time_ns())], "batch string, version int, path string, committed_ns bigint"
+        )
+        commit.coalesce(1).write.mode("append").parquet(log)
         table = spark.read.parquet(version_path)
     return table.select("user_id", "recipe_id", "rating", "timestamp", "seq", "source")

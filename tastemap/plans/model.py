@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tastemap.operators import evaluation as ev
 from tastemap.operators import training as tr
 from tastemap.operators.ranking import recommend_content
-from tastemap.sources.models import load_model, load_model_or_none, model_path, save_model
+from tastemap.sources.models import (
+    latest_model_path,
+    load_model,
+    load_model_or_none,
+    new_model_path,
+    publish_model,
+    save_and_publish,
+    save_model,
+)
 from tastemap.sources.tables import Tables
 
 # Rounds allowed per tuning trial and for the final refit.
@@ -29,8 +37,9 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_training_features(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Build the feature matrix and write it as Parquet, replacing earlier output."""
-    _features(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    """Build the feature matrix and write it as Parquet to ``out_path``,
+    which must not exist yet (nothing already there is replaced)."""
+    _features(spark, data_dir).write.mode("errorifexists").parquet(out_path)
     return out_path
 
 
@@ -47,15 +56,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train(spark: SparkSession, data_dir: str, settings: tr.TreeSettings = tr.TreeSettings()):
     frame = tr.training_frame(_features(spark, data_dir))
     model = tr.fit_like_model(frame, settings)
-    save_model(model, model_path(spark, data_dir))
+    save_and_publish(spark, data_dir, model)
     return model, frame
 
 
 def _saved_or_trained(spark: SparkSession, data_dir: str):
     """The saved model for this data folder, training and saving one first
     when none exists yet."""
-    path = model_path(spark, data_dir)
-    model = load_model_or_none(path)
+    path = latest_model_path(spark, data_dir)
+    model = load_model_or_none(path) if path else None
     if model is None:
         model, _ = _train(spark, data_dir)
     return model
@@ -82,9 +91,12 @@ def predict_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload in a new session, and score the holdout with both."""
-    model, frame = _train(spark, data_dir)
-    path = model_path(spark, data_dir)
+    frame = tr.training_frame(_features(spark, data_dir))
+    model = tr.fit_like_model(frame)
+    path = new_model_path(spark, data_dir)
+    save_model(model, path)
     save_model(model, path)
+    publish_model(spark, data_dir, path)
     loaded = load_model(path, spark.newSession())
     held = frame.where("holdout")
     a = tr.predict_like(model, held).select("seq", F.col("probability").alias("probability_fitted"))
@@ -114,7 +126,10 @@ def diagnose_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, classification report, confusion matrix and importances of the
     saved model on the rebuilt holdout, as long (metric, label, value) rows.
     A missing model is an error."""
-    model = load_model(model_path(spark, data_dir))
+    path = latest_model_path(spark, data_dir)
+    if path is None:
+        raise FileNotFoundError(f"no saved like model for {data_dir}")
+    model = load_model(path)
     preds = tr.predict_like(model, _holdout(spark, data_dir)).select(
         F.col("like").cast("int").alias("like"), "probability", "predicted"
     )
@@ -188,7 +203,7 @@ def _trials(spark: SparkSession, data_dir: str):
 
 def _refit(spark: SparkSession, data_dir: str, frame, best):
     model = tr.fit_like_model(frame, _trial_settings(best, REFIT_ROUNDS))
-    save_model(model, model_path(spark, data_dir))
+    save_and_publish(spark, data_dir, model)
     return model
 
 
@@ -222,17 +237,15 @@ def recommend_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makeable recipes per user by predicted like probability;
     the content ranking when no model has been trained."""
     t = Tables(spark, data_dir)
-    model = load_model_or_none(model_path(spark, data_dir))
-    if model is None:
-        model, _ = _train(spark, data_dir)
-    return tr.recommend_ml(model, t.users, t.recipes)
+    return tr.recommend_ml(_saved_or_trained(spark, data_dir), t.users, t.recipes)
 
 
 def recommend_ml_or_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving path: the model ranking when a saved model exists, else the
     content ranking."""
     t = Tables(spark, data_dir)
-    model = load_model_or_none(model_path(spark, data_dir))
+    path = latest_model_path(spark, data_dir)
+    model = load_model_or_none(path) if path else None
     if model is None:
         return recommend_content(t.users, t.recipes)
     return tr.recommend_ml(model, t.users, t.recipes)

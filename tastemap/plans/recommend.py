@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import collaborative, ranking
-from tastemap.sources.models import load_model_or_none, model_path
+from tastemap.sources.models import latest_model_path, load_model_or_none
 from tastemap.sources.tables import Tables
 
 
@@ -79,13 +79,14 @@ def export_recommendations(spark: SparkSession, data_dir: str, out_path: str | N
     flag and the explained top five of the hybrid strategy (the like model
     when one has been saved for this data, the content ranking otherwise).
     Users without recommendations keep an empty list.  With ``out_path`` the
-    records are also written there as JSON, replacing earlier output."""
+    records are also written there as JSON; the path must not exist yet."""
     t = Tables(spark, data_dir)
-    model = load_model_or_none(model_path(spark, data_dir))
+    path = latest_model_path(spark, data_dir)
+    model = load_model_or_none(path) if path else None
     ranked, _ = ranking.recommend_by_name("hybrid_ml", t.users, t.recipes, t.interactions_train, model=model)
     flags = ranking.cold_users(t.users, t.interactions_train)
     enriched = ranking.enrich_recommendations(ranked, t.users, t.recipes, flags)
     records = ranking.nest_recommendations(enriched, flags)
     if out_path:
-        records.write.mode("overwrite").json(out_path)
+        records.write.mode("errorifexists").json(out_path)
     return records

@@ -4,26 +4,60 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.settings import stable_folder
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str = "like_model") -> str:
-    """Where the model trained on one data folder is kept: a fixed folder
-    under the shared checkpoint location, keyed by the data folder."""
+def model_home(spark: SparkSession, data_dir: str) -> str:
+    """The folder holding every model trained on one data folder, under the
+    shared checkpoint location."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(stable_folder(spark, "models"), digest, name)
+    return os.path.join(stable_folder(spark, "models"), digest)
+
+
+def new_model_path(spark: SparkSession, data_dir: str, name: str = "like_model") -> str:
+    """A fresh folder for a model saved by this run.  Earlier models are
+    never removed; the published log says which one is current."""
+    return os.path.join(model_home(spark, data_dir), uuid.uuid4().hex, name)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Persist a fitted model, replacing any earlier one at ``path``."""
+    """Persist a fitted model at ``path``, a folder this run created (saving
+    again to it in the same run replaces the earlier save)."""
     model.write().overwrite().save(path)
     return path
 
 
+def publish_model(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Record ``path`` as the current model for the data folder.  The log is
+    append-only, so publishing never removes anything."""
+    log = os.path.join(model_home(spark, data_dir), "_published")
+    row = [(path, time.time_ns())]
+    spark.createDataFrame(row, "path string, published_ns bigint").coalesce(1).write.mode("append").parquet(log)
+    return path
+
+
+def save_and_publish(spark: SparkSession, data_dir: str, model: PipelineModel) -> str:
+    return publish_model(spark, data_dir, save_model(model, new_model_path(spark, data_dir)))
+
+
+def latest_model_path(spark: SparkSession, data_dir: str) -> str | None:
+    """The most recently published model for the data folder, if any."""
+    log = os.path.join(model_home(spark, data_dir), "_published")
+    try:
+        row = spark.read.parquet(log).orderBy(F.col("published_ns").desc()).first()
+    except AnalysisException:
+        return None
+    return row["path"] if row else None
+
+
 def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
     """Restore a saved model, optionally through another session; a missing
     or unreadable model is an error."""
