@@ -101,3 +101,14 @@ def test_ml_ranking_is_eligible(spark, sf0001, fitted):
     assert outside == 0
     assert ranked.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_tuning_marks_one_best_trial(spark, sf0001):
+    from tastemap.plans.model import tune_like_model
+
+    rows = tune_like_model(spark, sf0001).collect()
+    assert len(rows) == Tables(spark, sf0001).model_trials.count()
+    assert sum(r["is_best"] for r in rows) == 1
+    best = next(r for r in rows if r["is_best"])
+    assert all(0.5 <= r["auc"] <= 1.0 for r in rows)
+    assert best["auc"] == max(r["auc"] for r in rows)
