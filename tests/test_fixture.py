@@ -265,3 +265,14 @@ def test_item_features_resolve_absent_columns(spark):
     assert row["strength_norm"] == 0.4
     none = resolve_item_features(spark.createDataFrame([("r2",)], "recipe_id string")).first()
     assert none["strength_norm"] == 0.5
+
+
+def test_shuffled_fan_out_matches_broadcast(tables, monkeypatch):
+    """Past the broadcast bound, users join their sets through the salted
+    shuffle; the rankings do not change."""
+    from tastemap.operators import candidates as candidates_module
+
+    want = ranked(ranking.recommend_content(tables["users"], tables["recipes"]))
+    monkeypatch.setattr(candidates_module, "MAX_SET_SIDE_ROWS", 0)
+    got = ranked(ranking.recommend_content(tables["users"], tables["recipes"]))
+    assert got == want
