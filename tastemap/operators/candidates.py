@@ -49,11 +49,22 @@ def set_eligibility(users: DataFrame, recipes: DataFrame, max_broadcast_rows: in
     all its items matched), and only recipes that need nothing are paired
     with every set, which is output the result must hold anyway.
     """
+    return _set_eligibility(users, recipes, max_broadcast_rows)[0]
+
+
+def _set_eligibility(users: DataFrame, recipes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    """Set eligibility and an upper bound on the recipes it can pair with a
+    set (exact when the catalogue is broadcast)."""
     required = recipe_equipment(recipes).where(F.col("required").isNotNull())
     sets = distinct_sets(users)
     contains = F.size(F.array_except(F.col("required"), F.col("owned"))) == 0
-    if fits_broadcast(required, max_broadcast_rows):
-        return sets.join(F.broadcast(required), contains).select("set_key", "recipe_id")
+    makeable = required.limit(max_broadcast_rows + 1).count()
+    if makeable <= max_broadcast_rows:
+        return sets.join(F.broadcast(required), contains).select("set_key", "recipe_id"), makeable
+    return _large_set_eligibility(sets, required, contains, max_broadcast_rows), recipes.count()
+
+
+def _large_set_eligibility(sets: DataFrame, required: DataFrame, contains, max_broadcast_rows: int) -> DataFrame:
     if fits_broadcast(sets, max_broadcast_rows):
         return required.join(F.broadcast(sets), contains).select("set_key", "recipe_id")
 
@@ -143,12 +154,12 @@ class Eligibility:
 
 
 def eligibility(users: DataFrame, recipes: DataFrame) -> Eligibility:
-    by_set = set_eligibility(users, recipes)
+    by_set, makeable = _set_eligibility(users, recipes)
     return Eligibility(
         by_set=by_set,
         with_recipes=by_set.join(recipe_side(recipes), "recipe_id"),
         sets=distinct_sets(users).count(),
-        catalogue=recipes.count(),
+        catalogue=makeable,
     )
 
 

@@ -13,7 +13,7 @@ from tastemap.operators import evaluation as ev
 from tastemap.operators import history as hist
 from tastemap.operators import ranking
 from tastemap.operators import training as tr
-from tastemap.sources.tables import INTERACTIONS, RECIPES, USERS
+from tastemap.sources.tables import INTERACTIONS, RECIPES, USERS, Tables
 
 RECIPE_ROWS = [
     ("r1", "Exact", 0.8, 0.2, 0.4, 0.9, 5, "['machine', 'grinder']", "[]", "[]"),
@@ -276,3 +276,14 @@ def test_shuffled_fan_out_matches_broadcast(tables, monkeypatch):
     monkeypatch.setattr(candidates_module, "MAX_SET_SIDE_ROWS", 0)
     got = ranked(ranking.recommend_content(tables["users"], tables["recipes"]))
     assert got == want
+
+
+@pytest.mark.parametrize("limit", [1, 5])
+def test_large_catalogue_paths_match(tables, sf0001, limit):
+    """Past the catalogue broadcast bound, containment runs as a broadcast of
+    the sets or as an item-by-item equi-join; the pairs do not change."""
+    spark = tables["users"].sparkSession
+    for users, recipes in ((tables["users"], tables["recipes"]), (Tables(spark, sf0001).users, Tables(spark, sf0001).recipes)):
+        want = {tuple(r) for r in cand.set_eligibility(users, recipes).collect()}
+        got = {tuple(r) for r in cand.set_eligibility(users, recipes, max_broadcast_rows=limit).collect()}
+        assert got == want
