@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.llm import packing
+from tastemap.llm import packing, secret_scan, sharding
+from tastemap.settings import shared_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,11 +17,20 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, data_dir, "documents"))
 
 
+def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal size, with the slot map
+    written to a new shared folder."""
+    return sharding.shard_documents(table(spark, data_dir, "documents"), shared_folder(spark, "slot_maps"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, with weak parts linked to others nearby."""
+    return secret_scan.scan_documents(table(spark, data_dir, "documents"))
+
+
 def version_fingerprints(spark, data_dir): ...
 def mixing_rates(spark, data_dir): ...
-def shard_slots(spark, data_dir): ...
 def similar_documents(spark, data_dir): ...
-def secret_spans(spark, data_dir): ...
 def document_languages(spark, data_dir): ...
 def near_vectors(spark, data_dir): ...
 def training_order(spark, data_dir): ...
