@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.llm import packing, secret_scan, sharding
+from tastemap.llm import packing, secret_scan, sharding, similarity_join
 from tastemap.settings import shared_folder
 
 
@@ -28,9 +28,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.scan_documents(table(spark, data_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word
+    shingles."""
+    return similarity_join.join_similar(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
 def version_fingerprints(spark, data_dir): ...
 def mixing_rates(spark, data_dir): ...
-def similar_documents(spark, data_dir): ...
 def document_languages(spark, data_dir): ...
 def near_vectors(spark, data_dir): ...
 def training_order(spark, data_dir): ...
