@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.llm import packing, secret_scan, sharding, similarity_join
+from tastemap.llm import near_vectors, packing, secret_scan, sharding, similarity_join
 from tastemap.settings import shared_folder
 
 
@@ -34,9 +34,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_join.join_similar(table(spark, data_dir, "documents"), width=3, percent=90)
 
 
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings with their links at a cosine of 0.9 or more."""
+    return near_vectors.link_vectors(table(spark, data_dir, "embeddings"))
+
+
 def version_fingerprints(spark, data_dir): ...
 def mixing_rates(spark, data_dir): ...
 def document_languages(spark, data_dir): ...
-def near_vectors(spark, data_dir): ...
 def training_order(spark, data_dir): ...
 def quality_scores(spark, data_dir): ...
