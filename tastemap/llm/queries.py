@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.llm import near_vectors, packing, secret_scan, sharding, similarity_join
+from tastemap.llm import fingerprints, near_vectors, packing, secret_scan, sharding, similarity_join
 from tastemap.settings import shared_folder
 
 
@@ -39,7 +39,11 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors.link_vectors(table(spark, data_dir, "embeddings"))
 
 
-def version_fingerprints(spark, data_dir): ...
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprints.fingerprint_versions(table(spark, data_dir, "documents"))
+
+
 def mixing_rates(spark, data_dir): ...
 def document_languages(spark, data_dir): ...
 def training_order(spark, data_dir): ...
