@@ -22,6 +22,7 @@ MOST_TILES = 1024
 SAMPLED_VECTORS = 4000
 LEADING = 8
 ROUNDING = 1e-9
+SINGLE_ROUNDING = 1e-4
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array, dimensions: int) -> np.ndarray:
@@ -62,25 +63,28 @@ def tile_of(turned: np.ndarray, cuts: list[tuple[int, float]]) -> np.ndarray:
     return node
 
 
-def linked(a: np.ndarray, b: np.ndarray, limit: float) -> np.ndarray:
+def with_rest(units: np.ndarray) -> np.ndarray:
+    """The leading components, and as the last one the norm of all others:
+    products of such rows are at least the products of whole vectors."""
+    leading = max(LEADING, 3 * units.shape[1] // 8)
+    rest = np.linalg.norm(units[:, leading:], axis=1, keepdims=True)
+    return np.hstack([units[:, :leading], rest]).astype(np.float32)
+
+
+def linked(a: np.ndarray, b: np.ndarray, most_a: np.ndarray, most_b: np.ndarray, limit: float) -> np.ndarray:
     """Which rows of ``a`` and ``b`` (on principal axes) have a cosine of at
-    least ``limit``."""
-    found = np.zeros((len(a), len(b)), bool)
-    rows, columns = np.arange(len(a)), np.arange(len(b))
-    products, done, width = np.zeros((len(a), len(b))), 0, LEADING
-    while done < a.shape[1] and len(rows) and len(columns):
-        upto = min(done + width, a.shape[1])
-        products += a[rows, done:upto] @ b[columns, done:upto].T
-        rest = np.outer(np.linalg.norm(a[rows, upto:], axis=1), np.linalg.norm(b[columns, upto:], axis=1))
-        possible = products + rest >= limit - ROUNDING
-        keep_rows, keep_columns = possible.any(axis=1), possible.any(axis=0)
-        products = products[keep_rows][:, keep_columns]
-        rows, columns = rows[keep_rows], columns[keep_columns]
-        done, width = upto, 2 * width
-    if len(rows) and len(columns):
-        found[np.ix_(rows, columns)] = products >= limit
-        for i, j in zip(*np.nonzero(np.abs(products - limit) < ROUNDING)):
-            found[rows[i], columns[j]] = round(float(a[rows[i]] @ b[columns[j]]), 12) >= limit
+    least ``limit``; ``most_a`` and ``most_b`` are their leading parts.  Only
+    pairs that can still reach the limit are multiplied out."""
+    found = most_a @ most_b.T >= limit - SINGLE_ROUNDING
+    rows, columns = np.nonzero(found)
+    if 8 * len(rows) > found.size:
+        products = (a @ b.T)[rows, columns]
+    else:
+        products = np.concatenate(
+            [np.einsum("ij,ij->i", a[rows[k : k + 65536]], b[columns[k : k + 65536]]) for k in range(0, len(rows), 65536)]
+            or [np.zeros(0)]
+        )
+    found[rows, columns] = np.round(products, 12) >= limit
     return found
 
 
@@ -91,12 +95,14 @@ def compare_tiles(table: pa.Table, dimensions: int, axes: np.ndarray, limit: flo
     copies = table.column("copies").to_numpy()
     left = table.column("is_left").to_numpy(zero_copy_only=False).astype(bool)
     units = unit_rows(table.column("embedding"), dimensions) @ axes
+    most = with_rest(units)
     one = np.flatnonzero(left)
     two = np.flatnonzero(~left) if not left.all() else one
+    units_two, most_two = units[two], most[two]
     links, label, edges = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), []
     for start in range(0, len(one), 256):
         chunk = one[start : start + 256]
-        found = linked(units[chunk], units[two], limit)
+        found = linked(units[chunk], units_two, most[chunk], most_two, limit)
         if two is one:
             found[np.arange(len(chunk)), start + np.arange(len(chunk))] = False
         else:

@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tastemap.llm import fingerprints, near_vectors, packing, secret_scan, sharding, similarity_join
+from pyspark.sql import functions as F
+
+from tastemap.llm import (
+    fingerprints,
+    language,
+    mixing,
+    near_vectors,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    similarity_join,
+    training_order,
+)
 from tastemap.settings import shared_folder
 
 
@@ -44,7 +56,23 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.fingerprint_versions(table(spark, data_dir, "documents"))
 
 
-def mixing_rates(spark, data_dir): ...
-def document_languages(spark, data_dir): ...
-def training_order(spark, data_dir): ...
-def quality_scores(spark, data_dir): ...
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    return language.identify_languages(table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones."""
+    return quality.assess_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document enters a mix with flatter shares of languages."""
+    docs = table(spark, data_dir, "documents")
+    rates, _ = mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")))
+    return rates
+
+
+def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in the order in which training reads."""
+    return training_order.order_sequences(table(spark, data_dir, "documents"))

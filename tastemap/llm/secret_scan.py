@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.llm.tables import broadcast_if_few, written
+
 # What each kind looks like.  Kinds reported on their own come first, in the
 # order in which spans that start together are listed.
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -25,6 +27,8 @@ BASE = ("assign", "access", "hex")
 LINKED = "linked"
 STRONG_VALUE, WEAK_VALUE, ACCESS_LENGTH = 12, 6, 18
 SCOPE = 200
+# Up to so many texts' spans are sent to the documents by broadcast.
+BROADCAST_TEXTS = 200_000
 KEY = ["text_hash", "text_crc32"]
 
 
@@ -148,7 +152,7 @@ def scan_documents(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 def redact_documents(docs: DataFrame, scope: int = SCOPE, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; all columns stay
     as they are but for text, and n_chars where there is one."""
-    spans = spans_by_text(docs, scope)
+    spans = broadcast_if_few(written(spans_by_text(docs, scope), "secret_spans"), BROADCAST_TEXTS)
     # Walks the spans in order: what precedes a span is kept, and spans that
     # overlap the last one add nothing.
     rebuilt = F.expr(

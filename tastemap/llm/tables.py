@@ -16,6 +16,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def broadcast_if_few(df: DataFrame, most: int) -> DataFrame:
+    """Marks a table for broadcast if it has at most ``most`` rows; a larger
+    one is joined by a shuffle.  Meant for tables that are cheap to count."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Joins each node's larger neighbours to its smallest one."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
