@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRINT_CELLS = 8
-TABLE_CELLS = (16, 48)
-DIGESTS_PER_TABLE = 8
+# Numbers of cells are powers of two.
+TABLE_CELLS = (16, 64)
+DIGESTS_PER_TABLE = 4
 ROUNDS = 8
 SHORT_TEXT = 400
 IDS_PER_RANGE = 100_000
@@ -33,7 +34,7 @@ def piece_digests(text: str) -> str:
 
 
 def _hits(digest: str, cell: str, cells: int) -> str:
-    return "(" + " or ".join(f"pmod(shiftright({digest}, {s}), {cells}) = {cell}" for s in (16, 29, 42)) + ")"
+    return "(" + " or ".join(f"(shiftright({digest}, {s}) & {cells - 1}) = {cell}" for s in (16, 29, 42)) + ")"
 
 
 def _xor(digests: str) -> str:
@@ -50,11 +51,9 @@ def printed_table(digests: str) -> str:
 def _peeled(cells: int) -> str:
     """SQL for the number of digests in which ``t.a`` and ``t.b`` differ, or
     null where a table of that size can't be peeled."""
-    side = lambda s: f"filter(t.{s}, d -> {_hits('d', 'j', cells)})"
-    table = (
-        f"transform(sequence(0, {cells - 1}), j -> struct(size({side('a')}) - size({side('b')}) as n,"
-        f" {_xor(side('a'))} ^ {_xor(side('b'))} as k))"
-    )
+    added = lambda sign: f"(c, d) -> if({_hits('d', 'j', cells)}, struct(c.n {sign} 1 as n, c.k ^ d as k), c)"
+    cell = f"aggregate(t.b, aggregate(t.a, struct(0 as n, 0L as k), {added('+')}), {added('-')})"
+    table = f"transform(sequence(0, {cells - 1}), j -> {cell})"
     single = "abs(c.n) = 1 and (c.k & 65535) = (xxhash64(shiftright(c.k, 16)) & 65535)"
     taken = f"if({_hits('p.k', 'j', cells)}, struct(c.n - p.n as n, c.k ^ p.k as k), c)"
     return (

@@ -10,7 +10,7 @@ def test_peeling_recovers_the_difference(spark):
     row = spark.range(300).select(
         F.expr(f"struct({valid.format('id', 'id + 9')} as a, {valid.format('id + 2', 'id + 11')} as b)").alias("t")
     )
-    got = row.select(F.expr(_peeled(16)).alias("small"), F.expr(_peeled(48)).alias("large")).collect()
+    got = row.select(F.expr(_peeled(16)).alias("small"), F.expr(_peeled(64)).alias("large")).collect()
     assert {r.small for r in got} <= {4, None} and {r.large for r in got} == {4}
     assert sum(r.small == 4 for r in got) > 270
     same = row.select(F.expr(_peeled(16).replace("t.b", "t.a")).alias("n")).distinct().collect()
