@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 # A list: brackets around zero or more single- or double-quoted items,
-# separated by commas, with optional white space around items and commas.
-LIST_PATTERN = r"^\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*)?\s*\]\z"
+# separated by commas, with optional white space around items and commas.  The
+# repeated part is possessive: it never backtracks, so long lists need no stack.
+LIST_PATTERN = r"^\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*+)?\s*\]\z"
 # One quoted item: the opening quote, the shortest text up to the same quote.
 ITEM_PATTERN = r"""(['"])([\s\S]*?)\1"""
 # A bare name such as ``dripper``: letters, digits and underscores only.

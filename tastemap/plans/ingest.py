@@ -3,28 +3,23 @@ latest rating per (user, recipe) by merging batches of interactions."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.lists import equipment_set, is_bare_word, is_list_text, list_items
 from tastemap.functions.scoring import normalized_strength, usable_rating
 from tastemap.operators.prepare import RECIPE_LIST_COLUMNS, USER_LIST_COLUMNS, clean_events
-from tastemap.settings import shared_folder, stable_folder
+from tastemap.settings import folder_key, stable_folder
+from tastemap.sources.models import read_if_there
 from tastemap.sources.tables import SPLITS, Tables
 
 EQUIPMENT_COLUMNS = ("required_equipment", "owned_equipment")
 
 
-def _digest(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-
-
 def _valid_list(column: str):
     text = F.col(column)
     ok = is_list_text(text)
@@ -53,15 +48,28 @@ def _entity_table(df: DataFrame, columns: tuple[str, ...], strength: str, norm_n
     return clean, quarantine, counts
 
 
+def _home(spark: SparkSession, data_dir: str, purpose: str, out_dir: str | None) -> str:
+    return out_dir or os.path.join(stable_folder(spark, purpose), folder_key(data_dir))
+
+
+def clean_tables_path(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str | None:
+    """The folder with the clean tables of the last finished ingest."""
+    runs = read_if_there(spark, os.path.join(_home(spark, data_dir, "clean", out_dir), "finished"))
+    return runs.orderBy(F.col("finished_ns").desc()).first()["path"] if runs else None
+
+
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the five raw tables with declared schemas, write clean tables
     (lists as arrays, normalised strengths, one row per interaction ``seq``
     with NaN ratings as NULL) and quarantined rows with the offending column,
-    and report counts per table.  Each run writes into a fresh folder (by
-    default one under the shared checkpoint location; ``out_dir`` must not
-    exist yet), so a rerun after a stop never mixes with a partial earlier
-    run and nothing is deleted."""
-    out_dir = out_dir or shared_folder(spark, os.path.join("clean", _digest(data_dir)))
+    and report counts per table.
+
+    Each run writes into a fresh folder below ``out_dir`` (by default one for
+    the data folder under the shared checkpoint location) and, once finished,
+    takes the earlier one's place: ``clean_tables_path`` names it.  A run that
+    was stopped is never read."""
+    home = _home(spark, data_dir, "clean", out_dir)
+    out_dir = os.path.join(home, f"run={uuid.uuid4().hex}")
     t = Tables(spark, data_dir)
     reports = []
     for name, df, columns, strength, norm in (
@@ -83,6 +91,8 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
             F.lit(0).cast("bigint").alias("rows_quarantined"),
         )
         reports.append(counts)
+    done = spark.createDataFrame([(out_dir, time.time_ns())], "path string, finished_ns bigint")
+    done.coalesce(1).write.mode("append").parquet(os.path.join(home, "finished"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -100,17 +110,9 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 SOURCES = {"interactions_train": "train", "interactions_val": "val", "interactions_val_cold": "val_cold"}
 
 
-def _committed(spark: SparkSession, log: str) -> dict[str, str]:
-    """Committed batches and the table version each produced."""
-    try:
-        rows = spark.read.parquet(log).collect()
-    except AnalysisException:
-        return {}
-    latest: dict[str, tuple[int, str]] = {}
-    for r in rows:
-        if r["batch"] not in latest or r["committed_ns"] > latest[r["batch"]][0]:
-            latest[r["batch"]] = (r["committed_ns"], r["path"])
-    return {batch: path for batch, (_, path) in latest.items()}
+def _split_state(split: DataFrame) -> str:
+    """Tells whether rows have arrived in a split since it was last merged."""
+    return "-".join(str(v) for v in split.agg(F.count(F.lit(1)), F.max("seq"), F.bit_xor(F.xxhash64("seq"))).first())
 
 
 def merge_batch(table: DataFrame | None, batch: DataFrame, order: int, source: str) -> DataFrame:
@@ -143,26 +145,27 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Merge train, then warm validation, then cold validation into a table
     keyed by (user, recipe), where the latest rated row wins.
 
-    Each split is one batch.  After a batch is merged, the new table version
-    is written to a fresh folder and then recorded in an append-only commit
-    log; a rerun skips committed batches and resumes from the newest
-    committed version, and an uncommitted attempt is simply never read.
+    A batch is a split as it stands.  After a batch is merged, the new table
+    version is written to a fresh folder and then recorded in an append-only
+    commit log.  A rerun skips what is committed; a split that has received
+    rows since is merged again, which changes only what the new rows decide.
+    An uncommitted attempt is never read.
     """
-    out_dir = out_dir or os.path.join(stable_folder(spark, "latest_ratings"), _digest(data_dir))
-    log = os.path.join(out_dir, "commits")
-    done = _committed(spark, log)
-    table = None
+    out_dir = _home(spark, data_dir, "latest_ratings", out_dir)
+    log = os.path.join(out_dir, "merged")
+    committed = read_if_there(spark, log)
+    commits = committed.orderBy("committed_ns").collect() if committed else []
+    merged = {r["batch"] for r in commits}
+    table = spark.read.parquet(commits[-1]["path"]) if commits else None
     t = Tables(spark, data_dir)
     for order, (name, source) in enumerate(SOURCES.items()):
-        if name in done:
-            table = spark.read.parquet(done[name])
+        split = t.split(name)
+        batch = f"{name}:{_split_state(split)}"
+        if batch in merged:
             continue
-        version_path = os.path.join(out_dir, f"version={order}", f"attempt={uuid.uuid4().hex}")
-        merged = merge_batch(table, t.split(name), order, source)
-        merged.write.mode("errorifexists").parquet(version_path)
-        commit = spark.createDataFrame(
-            [(name, order, version_path, time.time_ns())], "batch string, version int, path string, committed_ns bigint"
-        )
+        path = os.path.join(out_dir, f"version={uuid.uuid4().hex}")
+        merge_batch(table, split, order, source).write.mode("errorifexists").parquet(path)
+        commit = spark.createDataFrame([(batch, path, time.time_ns())], "batch string, path string, committed_ns bigint")
         commit.coalesce(1).write.mode("append").parquet(log)
-        table = spark.read.parquet(version_path)
+        table = spark.read.parquet(path)
     return table.select("user_id", "recipe_id", "rating", "timestamp", "seq", "source")

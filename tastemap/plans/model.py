@@ -11,12 +11,13 @@ from tastemap.operators import evaluation as ev
 from tastemap.operators import training as tr
 from tastemap.operators.ranking import recommend_content
 from tastemap.sources.models import (
-    latest_model_path,
+    PRESET,
+    TRIALS,
+    TUNED,
+    latest_path,
     load_model,
-    load_model_or_none,
     new_model_path,
-    publish_model,
-    save_and_publish,
+    publish,
     save_model,
 )
 from tastemap.sources.tables import Tables
@@ -26,14 +27,24 @@ TRIAL_ROUNDS = 1000
 REFIT_ROUNDS = 2000
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Tells whether the tables a model learns from have changed: their row
+    counts and the last event."""
+    t = Tables(spark, data_dir)
+    events, last = t.interactions_train.agg(F.count(F.lit(1)), F.max("seq")).first()
+    return f"{events}-{last}-{t.recipes.count()}-{t.users.count()}"
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return tr.build_training_features(t.interactions_train, t.recipes, t.users)
 
 
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled 15-feature matrix of rated training events."""
-    return _features(spark, data_dir)
+    """The labelled 15-feature matrix of rated training events, written to a
+    fresh shared folder and read back."""
+    path = new_model_path(spark, data_dir, "training_features")
+    return spark.read.parquet(write_training_features(spark, data_dir, path))
 
 
 def write_training_features(spark: SparkSession, data_dir: str, out_path: str) -> str:
@@ -54,20 +65,26 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, settings: tr.TreeSettings = tr.TreeSettings()):
+    state = input_state(spark, data_dir)
     frame = tr.training_frame(_features(spark, data_dir))
     model = tr.fit_like_model(frame, settings)
-    save_and_publish(spark, data_dir, model)
+    save_like_model(spark, data_dir, model, frame, PRESET, state)
     return model, frame
 
 
+def save_like_model(spark: SparkSession, data_dir: str, model, frame: DataFrame, name: str, state: str) -> str:
+    """Save a model with its class counts and positive weight beside it, in
+    ``<path>_class_balance``, and make it the current one of its name."""
+    path = save_model(model, new_model_path(spark, data_dir, name))
+    tr.class_balance(frame).coalesce(1).write.parquet(f"{path}_class_balance")
+    return publish(spark, data_dir, path, name, state)
+
+
 def _saved_or_trained(spark: SparkSession, data_dir: str):
-    """The saved model for this data folder, training and saving one first
-    when none exists yet."""
-    path = latest_model_path(spark, data_dir)
-    model = load_model_or_none(path) if path else None
-    if model is None:
-        model, _ = _train(spark, data_dir)
-    return model
+    """The preset model of these tables, training and saving one first when
+    there is none or the tables have changed."""
+    path = latest_path(spark, data_dir, PRESET, input_state(spark, data_dir))
+    return load_model(path) if path else _train(spark, data_dir)[0]
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +113,6 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_model_path(spark, data_dir)
     save_model(model, path)
     save_model(model, path)
-    publish_model(spark, data_dir, path)
     loaded = load_model(path, spark.newSession())
     held = frame.where("holdout")
     a = tr.predict_like(model, held).select("seq", F.col("probability").alias("probability_fitted"))
@@ -126,7 +142,7 @@ def diagnose_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, classification report, confusion matrix and importances of the
     saved model on the rebuilt holdout, as long (metric, label, value) rows.
     A missing model is an error."""
-    path = latest_model_path(spark, data_dir)
+    path = latest_path(spark, data_dir)
     if path is None:
         raise FileNotFoundError(f"no saved like model for {data_dir}")
     model = load_model(path)
@@ -201,32 +217,49 @@ def _trials(spark: SparkSession, data_dir: str):
     return frame, results, best
 
 
-def _refit(spark: SparkSession, data_dir: str, frame, best):
+def _refit(spark: SparkSession, data_dir: str, frame, best, state: str):
     model = tr.fit_like_model(frame, _trial_settings(best, REFIT_ROUNDS))
-    save_and_publish(spark, data_dir, model)
+    save_like_model(spark, data_dir, model, frame, TUNED, state)
     return model
 
 
+def _tuning_state(spark: SparkSession, data_dir: str) -> str:
+    trials = Tables(spark, data_dir).model_trials
+    settings = trials.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*trials.columns))).first()
+    return f"{input_state(spark, data_dir)}-{settings[0]}-{settings[1]}"
+
+
 def tune_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every model_trials setting on one checkpointed split, keep the best
     holdout AUC (ties to the lowest trial id), refit it with more rounds and
-    save it.  Settings the learner lacks (leaf count, L1/L2 penalties) are
-    recorded in the trial table but not used."""
+    save it.  The trial table is written with all settings, those that the
+    learner lacks (leaf count, L1/L2 penalties) included."""
+    state = _tuning_state(spark, data_dir)
     frame, results, best = _trials(spark, data_dir)
     if best is not None:
-        _refit(spark, data_dir, frame, best)
+        _refit(spark, data_dir, frame, best, state)
     best_id = int(best["trial_id"]) if best is not None else None
     rows = [(tid, auc, tid == best_id) for tid, auc in results]
-    return spark.createDataFrame(rows, "trial_id bigint, auc double, is_best boolean")
+    results = spark.createDataFrame(rows, "trial_id bigint, auc double, is_best boolean")
+    path = new_model_path(spark, data_dir, TRIALS)
+    results.join(Tables(spark, data_dir).model_trials, "trial_id").coalesce(1).write.parquet(path)
+    publish(spark, data_dir, path, TRIALS, state)
+    return spark.read.parquet(path).select("trial_id", "auc", "is_best")
 
 
 def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best tuned setting on the same 80% with up to 2,000 rounds,
-    save it, and report its holdout AUC and the rounds it kept."""
-    frame, _, best = _trials(spark, data_dir)
+    save it, and report its holdout AUC and the rounds it kept.  The best
+    setting comes from the trial table; without one for these tables the
+    trials are run first."""
+    state = _tuning_state(spark, data_dir)
+    if latest_path(spark, data_dir, TRIALS, state) is None:
+        tune_like_model(spark, data_dir)
+    best = spark.read.parquet(latest_path(spark, data_dir, TRIALS, state)).where("is_best").first()
     if best is None:
         return spark.createDataFrame([], "trial_id bigint, auc double, rounds int")
-    model = _refit(spark, data_dir, frame, best)
+    frame = tr.training_frame(_features(spark, data_dir))
+    model = _refit(spark, data_dir, frame, best, state)
     return spark.createDataFrame(
         [(int(best["trial_id"]), _auc_value(model, frame), tr.rounds_used(model))],
         "trial_id bigint, auc double, rounds int",
@@ -244,8 +277,7 @@ def recommend_ml_or_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving path: the model ranking when a saved model exists, else the
     content ranking."""
     t = Tables(spark, data_dir)
-    path = latest_model_path(spark, data_dir)
-    model = load_model_or_none(path) if path else None
-    if model is None:
+    path = latest_path(spark, data_dir)
+    if path is None:
         return recommend_content(t.users, t.recipes)
-    return tr.recommend_ml(model, t.users, t.recipes)
+    return tr.recommend_ml(load_model(path), t.users, t.recipes)

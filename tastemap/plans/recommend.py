@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import collaborative, ranking
-from tastemap.sources.models import latest_model_path, load_model_or_none
+from tastemap.sources.models import latest_path, load_model
 from tastemap.sources.tables import Tables
 
 
@@ -81,8 +81,8 @@ def export_recommendations(spark: SparkSession, data_dir: str, out_path: str | N
     Users without recommendations keep an empty list.  With ``out_path`` the
     records are also written there as JSON; the path must not exist yet."""
     t = Tables(spark, data_dir)
-    path = latest_model_path(spark, data_dir)
-    model = load_model_or_none(path) if path else None
+    path = latest_path(spark, data_dir)
+    model = load_model(path) if path else None
     ranked, _ = ranking.recommend_by_name("hybrid_ml", t.users, t.recipes, t.interactions_train, model=model)
     flags = ranking.cold_users(t.users, t.interactions_train)
     enriched = ranking.enrich_recommendations(ranked, t.users, t.recipes, flags)

@@ -6,6 +6,7 @@ override it per job; the defaults are the recommender's standard settings.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from dataclasses import dataclass, field
@@ -69,6 +70,14 @@ def as_of_literal(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+def folder_key(address: str) -> str:
+    """A short key for a data folder, the same from every working directory.
+    Only plain local paths are made absolute; an address with a scheme is
+    complete as it is."""
+    full = address if "://" in address or address.startswith("file:") else os.path.abspath(address)
+    return hashlib.sha1(full.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 

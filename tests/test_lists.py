@@ -25,6 +25,13 @@ CASES = [
 ]
 
 
+def test_long_lists(spark):
+    text = "[" + ", ".join(f"'item {i}'" for i in range(50_000)) + "]"
+    df = spark.createDataFrame([(text,), (text[:-1],)], "t string")
+    got = [r["n"] for r in df.select(F.size(list_items(F.col("t"))).alias("n")).collect()]
+    assert got[0] == 50_000 and got[1] in (None, -1)
+
+
 @pytest.mark.parametrize("text,items,valid,equipment", CASES)
 def test_parsing(spark, text, items, valid, equipment):
     row = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import evaluation as ev
 from tastemap.operators import training as tr
-from tastemap.sources.models import load_model, load_model_or_none, save_model
+from tastemap.sources.models import TUNED, latest_path, load_model, model_home, save_model
 from tastemap.sources.tables import Tables
 
 
@@ -64,11 +64,17 @@ def test_save_and_load_give_same_scores(spark, fitted, tmp_path):
     assert a.join(b, "seq").where(F.col("a") != F.col("b")).count() == 0
 
 
-def test_missing_model(tmp_path):
-    missing = str(tmp_path / "nothing")
-    assert load_model_or_none(missing) is None
-    with pytest.raises(FileNotFoundError):
-        load_model(missing)
+def test_missing_model_and_unreadable_log(spark, tmp_path):
+    data_dir = str(tmp_path)
+    assert latest_path(spark, data_dir) is None
+    with pytest.raises(Exception, match="nothing"):
+        load_model(str(tmp_path / "nothing"))
+    log = os.path.join(model_home(spark, data_dir), "_results")
+    os.makedirs(log)
+    with open(os.path.join(log, "part-0.parquet"), "w") as broken:
+        broken.write("not a table")
+    with pytest.raises(Exception):
+        latest_path(spark, data_dir)
 
 
 def test_importances_cover_all_features(fitted):
@@ -100,15 +106,24 @@ def test_ml_ranking_is_eligible(spark, sf0001, fitted):
     outside = ranked.join(eligible_items(t.users, t.recipes), ["user_id", "recipe_id"], "left_anti").count()
     assert outside == 0
     assert ranked.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    assert os.environ.get("TEST_DATA_DIR")
 
 
 def test_tuning_marks_one_best_trial(spark, sf0001):
-    from tastemap.plans.model import tune_like_model
+    from tastemap.plans.model import input_state, predict_like, refit_best_model, tune_like_model
 
+    before = {r["seq"]: r["probability"] for r in predict_like(spark, sf0001).collect()}
+    preset = latest_path(spark, sf0001, input_state=input_state(spark, sf0001))
+    balance = spark.read.parquet(f"{preset}_class_balance").first()
+    assert balance["scale_pos_weight"] == balance["negatives"] / balance["positives"]
     rows = tune_like_model(spark, sf0001).collect()
     assert len(rows) == Tables(spark, sf0001).model_trials.count()
     assert sum(r["is_best"] for r in rows) == 1
     best = next(r for r in rows if r["is_best"])
     assert all(0.5 <= r["auc"] <= 1.0 for r in rows)
     assert best["auc"] == max(r["auc"] for r in rows)
+    refitted = refit_best_model(spark, sf0001).first()
+    assert refitted["trial_id"] == best["trial_id"] and abs(refitted["auc"] - best["auc"]) < 0.02
+    assert latest_path(spark, sf0001, TUNED) != preset
+    after = {r["seq"]: r["probability"] for r in predict_like(spark, sf0001).collect()}
+    assert after == before
+    assert latest_path(spark, sf0001, input_state="other tables") is None

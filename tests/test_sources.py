@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tastemap.functions.lists import equipment_set
+from tastemap.settings import folder_key
 from tastemap.sources.tables import read_csv_table
 
 # Made-up rows in the layout of the CSV exports, with quoted list cells.
@@ -44,3 +46,21 @@ def test_interactions_csv(spark, tmp_path):
     assert rows[2]["rating"] is None
     assert rows[3]["rating"] != rows[3]["rating"]
     assert rows[3]["timestamp"] is None
+
+
+def test_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "train.csv"
+    path.write_text("rating,user_id,recipe_id,timestamp\n4.5,u1,r1,2025-01-01 08:00:00\n3.0,u2,r2,\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="seq"):
+        read_csv_table(spark, str(path), "interactions_train")
+    rows = read_csv_table(spark, str(path), "interactions_train", number_rows=True).collect()
+    assert [(r["seq"], r["user_id"], r["recipe_id"], r["rating"]) for r in rows] == [(0, "u1", "r1", 4.5), (1, "u2", "r2", 3.0)]
+
+
+def test_state_keys_do_not_depend_on_the_working_directory(tmp_path, monkeypatch):
+    keys = set()
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        monkeypatch.chdir(tmp_path / folder)
+        keys.add((folder_key("hdfs://store/data"), folder_key("/data/x"), folder_key("/data/x/")))
+    assert len(keys) == 1
