@@ -97,6 +97,7 @@ def cut_documents(
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["token_ids"] * keep_ids
             columns = [batch.column("doc_id").take(pa.array(keys, pa.int64())), *columns]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * keep_ids, names)
+        table.forget()
 
     schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
     return docs.select("doc_id", "text").mapInArrow(cut, schema + ", token_ids binary" * keep_ids)

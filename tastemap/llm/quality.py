@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.ngrams import fit_softmax, softmax
-from tastemap.llm.tables import written
+from tastemap.llm.tables import in_slices, written
 
 SAMPLED_LABELLED = 12_000
 SAMPLED_UNLABELLED = 12_000
@@ -119,7 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> dict:
     vocabulary = {t: i for i, t in enumerate(telling_tokens(labelled))}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             words, metadata = _views(batch.column("text").to_pylist(), batch.column("source").to_pylist(), vocabulary)
             present = [np.flatnonzero(row).tolist() for row in words]
             columns = [batch.column("is_good"), pa.array(present, pa.list_(pa.int32())), pa.array(metadata.tolist(), pa.list_(pa.float32()))]
@@ -167,7 +167,7 @@ def score_quality(docs: DataFrame, model: dict) -> DataFrame:
     names = ["quality", "text_quality", "metadata_quality"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             columns = [batch.column("doc_id"), *map(pa.array, _chances(batch, model))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *names])
 
@@ -181,7 +181,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5)
     model = fit_quality(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(_chances(batch, model)[0] >= least))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -12,7 +12,7 @@ import unicodedata
 from functools import lru_cache
 
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -77,6 +77,11 @@ class WordIds(dict):
         """Lower-casing needs no context, and the letters are composed."""
         return "Σ" not in word and "İ" not in word and unicodedata.is_normalized("NFC", word)
 
+    def forget(self) -> None:
+        """Drops all words, so that an idle worker holds little memory."""
+        self.clear()
+        self.older = {}
+
     def encode(self, text: str | None, end: int | None = END_OF_DOCUMENT) -> bytes:
         """All ids of the text, then ``end``; a null text counts as empty."""
         words = (text or "").replace("\n", " ").split(" ")
@@ -85,5 +90,6 @@ class WordIds(dict):
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
-    """One table per worker process, kept from task to task."""
+    """One table per worker process; tasks ``forget`` its words at their end,
+    while the vocabulary stays loaded."""
     return WordIds(path)

@@ -89,6 +89,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
             yield rows(found)
         if rest:
             yield rows([(*rest_from, rest + table.packed[END_OF_DOCUMENT] * (length - len(rest) // 4))])
+        table.forget()
 
     schema = f"part long, place long, first_doc_id {id_type}, first_start long, token_ids binary"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
