@@ -267,10 +267,12 @@ def recommend_with_cold_fallback(
 REASON_THRESHOLD = 0.15
 
 
-def explain_recommendations(ranking: DataFrame, users: DataFrame, recipes: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def explain_recommendations(
+    ranking: DataFrame, users: DataFrame, recipes: DataFrame, params: Params = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Attach a reason code, the flavour profile, strength and the required
     equipment to each ranked row.  Runs after the top-N cut, so only N rows
-    per user are enriched."""
+    per user are enriched.  ``keep`` names further columns to carry along."""
     neutral = F.lit(params.neutral_preference)
     item = recipes.select(
         "recipe_id",
@@ -281,7 +283,7 @@ def explain_recommendations(ranking: DataFrame, users: DataFrame, recipes: DataF
     prefs = users.select(
         "user_id", *[F.coalesce(F.col(f"taste_pref_{a}"), neutral).alias(f"pref_{a}") for a in TASTE_AXES]
     )
-    joined = ranking.select("user_id", "rank", "recipe_id").join(item, "recipe_id").join(prefs, "user_id")
+    joined = ranking.select("user_id", "rank", "recipe_id", *keep).join(item, "recipe_id").join(prefs, "user_id")
     delta = {a: F.abs(F.col(a) - F.col(f"pref_{a}")) for a in TASTE_AXES}
     closest = F.array_min(
         F.array(*[F.struct(delta[a].alias("d"), F.lit(i).alias("pos"), F.lit(a).alias("axis")) for i, a in enumerate(TASTE_AXES)])
@@ -294,7 +296,7 @@ def explain_recommendations(ranking: DataFrame, users: DataFrame, recipes: DataF
         .otherwise(F.concat(F.lit("profile:"), closest))
     )
     return joined.select(
-        "user_id", "rank", "recipe_id", reason.alias("reason"), *TASTE_AXES, "strength", "equipment"
+        "user_id", "rank", "recipe_id", reason.alias("reason"), *TASTE_AXES, "strength", "equipment", *keep
     )
 
 
@@ -321,11 +323,12 @@ def reason_text(reason) -> F.Column:
 def recommendation_coverage(all_rankings: DataFrame) -> DataFrame:
     """Per (strategy, recipe): users who got it in their top N, and their share
     of the users the strategy ranked anything for."""
-    per_recipe = all_rankings.groupBy("strategy", "recipe_id").agg(F.count(F.lit(1)).alias("users"))
-    reached = all_rankings.where(F.col("rank") == 1).groupBy("strategy").agg(F.count(F.lit(1)).alias("reached"))
-    return per_recipe.join(F.broadcast(reached), "strategy").select(
-        "strategy", "recipe_id", "users", (F.col("users") / F.col("reached")).alias("share")
+    per_recipe = all_rankings.groupBy("strategy", "recipe_id").agg(
+        F.count(F.lit(1)).alias("users"), F.count(F.when(F.col("rank") == 1, 1)).alias("first_places")
     )
+    # Each user reached has one first place; the catalogue's rows are few.
+    reached = F.sum("first_places").over(Window.partitionBy("strategy"))
+    return per_recipe.select("strategy", "recipe_id", "users", (F.col("users") / reached).alias("share"))
 
 
 __all__ = [
@@ -351,12 +354,10 @@ def enrich_recommendations(
     to two places for display, the user's cold-start flag and the explained
     details (reason wording, flavour profile with raw strength, equipment).
     Runs after the top-N cut, so only N rows per user are enriched."""
-    explained = explain_recommendations(ranking, users, recipes, params)
+    explained = explain_recommendations(ranking, users, recipes, params, keep=("score",))
     names = recipes.select("recipe_id", F.coalesce(F.trim(F.col("name")), F.lit("Unnamed recipe")).alias("name"))
-    scores = ranking.select("user_id", "rank", "score")
     return (
-        explained.join(scores, ["user_id", "rank"])
-        .join(names, "recipe_id")
+        explained.join(names, "recipe_id")
         .join(flags, "user_id")
         .select(
             "user_id",

@@ -32,18 +32,27 @@ def ideal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.ideal_ranking(ev.ground_truth(t.interactions_val))
 
 
+def _judged(users: DataFrame, *truths: DataFrame) -> DataFrame:
+    """The users with validation ratings; no others need a ranking."""
+    wanted = truths[0].select("user_id")
+    for truth in truths[1:]:
+        wanted = wanted.union(truth.select("user_id"))
+    return users.join(wanted.distinct(), "user_id", "left_semi")
+
+
 def ndcg_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG@5 of the content ranking for every warm-validation truth user."""
     t = Tables(spark, data_dir)
-    ranked = ranking.recommend_content(t.users, t.recipes)
-    return ev.ndcg_per_user(ranked, ev.ground_truth(t.interactions_val))
+    truth = ev.ground_truth(t.interactions_val)
+    return ev.ndcg_per_user(ranking.recommend_content(_judged(t.users, truth), t.recipes), truth)
 
 
 def mean_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean NDCG@5 of the four non-learned strategies on both validation splits."""
     t = Tables(spark, data_dir)
-    rankings = ranking.recommend_all_strategies(t.users, t.recipes, t.interactions_train)
     truths = {s: ev.ground_truth(t.split(s)) for s in VALIDATION_SPLITS}
+    users = _judged(t.users, *truths.values())
+    rankings = ranking.recommend_all_strategies(users, t.recipes, t.interactions_train)
     return ev.mean_ndcg(rankings, truths, list(ranking.STRATEGIES))
 
 
@@ -65,15 +74,16 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     and its score reported under every name that uses it.
     """
     t = Tables(spark, data_dir)
-    elig = eligibility(t.users, t.recipes)
+    truth = ev.ground_truth(t.interactions_val)
+    users = _judged(t.users, truth)
+    elig = eligibility(users, t.recipes)
     unit = {a: 1.0 for a in TASTE_AXES}
     by_taste = ranking.taste_rankings(
-        t.users, t.recipes, stated={"content_only": unit, "weighted_content": DEFAULT.weights}, elig=elig
+        users, t.recipes, stated={"content_only": unit, "weighted_content": DEFAULT.weights}, elig=elig
     )
-    popular = ranking.recommend_popular(t.users, t.recipes, t.interactions_train, elig=elig)
+    popular = ranking.recommend_popular(users, t.recipes, t.interactions_train, elig=elig)
     tagged = by_taste.unionByName(popular.select(F.lit("popularity").alias("strategy"), *ranking.RANKING_COLUMNS))
     rankings = ("content_only", "weighted_content", "popularity")
-    truth = ev.ground_truth(t.interactions_val)
     means = ev.mean_ndcg(tagged, {"interactions_val": truth}, list(rankings))
     names = spark.createDataFrame(list(LEADERBOARD.items()), "strategy string, ranking string")
     board = names.join(

@@ -4,12 +4,18 @@ data folder they were trained on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators import evaluation as ev
 from tastemap.operators import training as tr
-from tastemap.operators.ranking import recommend_content
+from tastemap.operators.collaborative import user_user_cf
+from tastemap.operators.ranking import (
+    RANKING_COLUMNS,
+    recommend_content,
+    recommend_popular,
+    recommend_weighted_content,
+)
 from tastemap.sources.models import (
     PRESET,
     TRIALS,
@@ -273,6 +279,33 @@ def recommend_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.recommend_ml(_saved_or_trained(spark, data_dir), t.users, t.recipes)
 
 
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NDCG@5 on warm validation of all five strategies, with the fitted
+    like model as hybrid_ml and collaborative filtering as user_hybrid.
+
+    The model and the user similarities learn from training events only.  Users
+    with validation ratings count with 0 where a strategy ranks nothing."""
+    t = Tables(spark, data_dir)
+    truth = ev.ground_truth(t.interactions_val)
+    judged = truth.select("user_id").distinct()
+    users = t.users.join(judged, "user_id", "left_semi")
+    rankings = {
+        "hybrid_ml": tr.recommend_ml(_saved_or_trained(spark, data_dir), users, t.recipes),
+        "popularity": recommend_popular(users, t.recipes, t.interactions_train),
+        "weighted_content": recommend_weighted_content(users, t.recipes),
+        "content_only": recommend_content(users, t.recipes),
+        "user_hybrid": user_user_cf(users, t.recipes, t.interactions_train),
+    }
+    tagged = None
+    for name, ranked in rankings.items():
+        part = ranked.select(F.lit(name).alias("strategy"), *RANKING_COLUMNS)
+        tagged = part if tagged is None else tagged.unionByName(part)
+    means = ev.mean_ndcg(tagged, {"interactions_val": truth}, list(rankings))
+    place = F.row_number().over(Window.orderBy(F.col("ndcg_at_5").desc(), "strategy")).cast("int")
+    board = means.select("strategy", F.round("mean_ndcg", 4).alias("ndcg_at_5")).withColumn("place", place)
+    return board.select("place", "strategy", "ndcg_at_5", F.lit(judged.count()).cast("bigint").alias("users")).orderBy("place")
+
+
 def recommend_ml_or_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving path: the model ranking when a saved model exists, else the
     content ranking."""

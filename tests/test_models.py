@@ -127,3 +127,19 @@ def test_tuning_marks_one_best_trial(spark, sf0001):
     after = {r["seq"]: r["probability"] for r in predict_like(spark, sf0001).collect()}
     assert after == before
     assert latest_path(spark, sf0001, input_state="other tables") is None
+
+
+def test_leaderboard_uses_the_fitted_model(spark, sf0001):
+    from tastemap.plans.evaluate import compare_strategies
+    from tastemap.plans.model import model_leaderboard, recommend_ml
+
+    board = {r["strategy"]: r for r in model_leaderboard(spark, sf0001).collect()}
+    without = {r["strategy"]: r["ndcg_at_5"] for r in compare_strategies(spark, sf0001).collect()}
+    for name in ("popularity", "weighted_content", "content_only"):
+        assert board[name]["ndcg_at_5"] == without[name]
+    truth = ev.ground_truth(Tables(spark, sf0001).interactions_val)
+    scores = ev.ndcg_per_user(recommend_ml(spark, sf0001), truth)
+    judged = truth.select("user_id").distinct().count()
+    total = scores.agg(F.sum("ndcg")).first()[0]
+    assert board["hybrid_ml"]["ndcg_at_5"] == pytest.approx(total / judged, abs=1e-4)
+    assert {r["users"] for r in board.values()} == {judged} and sorted(r["place"] for r in board.values()) == [1, 2, 3, 4, 5]
