@@ -102,16 +102,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def _checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` is the setting to use.  A session without it
-    falls back to a folder under the warehouse location, which a cluster
-    also keeps on shared storage.
+    ``spark.checkpoint.dir`` is the setting to use; a folder given to
+    ``SparkContext.setCheckpointDir`` serves as well.  A local session without
+    either falls back to a folder under the warehouse location; on a cluster
+    that could be a machine's own disk, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir"
     )
+    if not root and spark.sparkContext.getCheckpointDir():
+        # Spark keeps each session's checkpoints in a folder of their own below it.
+        root = os.path.dirname(spark.sparkContext.getCheckpointDir())
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tastemap_checkpoints"
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tastemap_checkpoints"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
