@@ -50,15 +50,22 @@ def printed_table(digests: str) -> str:
 
 def _peeled(cells: int) -> str:
     """SQL for the number of digests in which ``t.a`` and ``t.b`` differ, or
-    null where a table of that size can't be peeled."""
-    added = lambda sign: f"(c, d) -> if({_hits('d', 'j', cells)}, struct(c.n {sign} 1 as n, c.k ^ d as k), c)"
-    cell = f"aggregate(t.b, aggregate(t.a, struct(0 as n, 0L as k), {added('+')}), {added('-')})"
-    table = f"transform(sequence(0, {cells - 1}), j -> {cell})"
+    null where a table of that size can't be peeled.  A digest's cells are kept
+    as a set of bits."""
+    bits = lambda d: " | ".join(f"shiftleft(1L, int(shiftright({d}, {s}) & {cells - 1}))" for s in (16, 29, 42))
+    marked = lambda side: f"transform(t.{side}, d -> struct(d as k, {bits('d')} as m))"
+    added = lambda sign: f"(c, d) -> if((d.m & cell) = 0, c, struct(c.n {sign} 1 as n, c.k ^ d.k as k))"
+    table = (
+        f"element_at(transform(array(struct({marked('a')} as a, {marked('b')} as b)), u ->"
+        f" transform(transform(sequence(0, {cells - 1}), j -> shiftleft(1L, j)), cell ->"
+        f" aggregate(u.b, aggregate(u.a, struct(0 as n, 0L as k), {added('+')}), {added('-')}))), 1)"
+    )
     single = "abs(c.n) = 1 and (c.k & 65535) = (xxhash64(shiftright(c.k, 16)) & 65535)"
-    taken = f"if({_hits('p.k', 'j', cells)}, struct(c.n - p.n as n, c.k ^ p.k as k), c)"
+    named = f"transform(filter(s.cells, c -> {single}), c -> struct(c.n as n, c.k as k, {bits('c.k')} as m))"
+    taken = "if((p.m & shiftleft(1L, j)) = 0, c, struct(c.n - p.n as n, c.k ^ p.k as k))"
     return (
         f"aggregate(sequence(1, {ROUNDS}), struct({table} as cells, 0 as found), (s, r) -> element_at(transform("
-        f"array(array_distinct(filter(s.cells, c -> {single}))), peel -> if(size(peel) = 0, s, struct("
+        f"array(array_distinct({named})), peel -> if(size(peel) = 0, s, struct("
         f"transform(s.cells, (x, j) -> aggregate(peel, x, (c, p) -> {taken})) as cells, s.found + size(peel) as found))), 1),"
         " s -> if(exists(s.cells, c -> c.n != 0 or c.k != 0), null, s.found))"
     )
@@ -73,13 +80,15 @@ def likeness(a: str, b: str) -> str:
     """
     exact = "size(array_except(t.a, t.b)) + size(array_except(t.b, t.a))"
     differing = f"coalesce({', '.join(map(_peeled, TABLE_CELLS))}, {exact})"
-    lists = f"int(ceil(sqrt(greatest(size({a}), size({b}), 1) / {DIGESTS_PER_TABLE})))"
-    deal = lambda one, two, shift: (
-        f"transform(sequence(0, {lists} - 1), i -> struct("
-        f"filter({one}, d -> pmod(shiftright(d, {shift}), {lists}) = i) as a,"
-        f"filter({two}, d -> pmod(shiftright(d, {shift}), {lists}) = i) as b))"
-    )
-    dealt = f"flatten(transform({deal(a, b, 23)}, g -> {deal('g.a', 'g.b', 37)}))"
+
+    def deal(one: str, two: str, lists: str, shift: int) -> str:
+        of = lambda side: f"filter({side}, d -> pmod(shiftright(d, {shift}), m) = i)"
+        each = f"transform(sequence(0, m - 1), i -> struct({of(one)} as a, {of(two)} as b))"
+        return f"element_at(transform(array(int(ceil({lists}))), m -> {each}), 1)"
+
+    tables = lambda one, two: f"greatest(size({one}), size({two}), 1) / {DIGESTS_PER_TABLE}"
+    inner = deal("g.a", "g.b", tables("g.a", "g.b"), 37)
+    dealt = f"flatten(transform({deal(a, b, f'sqrt({tables(a, b)})', 23)}, g -> {inner}))"
     total = f"aggregate({dealt}, 0, (n, t) -> n + {differing})"
     both = f"(size({a}) + size({b}))"
     return (
