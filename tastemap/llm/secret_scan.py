@@ -90,17 +90,20 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak candidates with both an identifier and an endpoint within
     ``scope`` characters, as spans of kind ``linked``.
 
-    An interval join: a text is cut into stretches of one scope each, and every
-    other part is sent to the stretches it can reach.
+    An interval join: a text is cut into stretches of one scope each.  A weak
+    candidate is filed under every stretch it touches, as it may be long, and
+    every other part is sent to the stretches it can reach.
     """
     stretch = lambda c: F.floor(c / scope)
-    weak = parts.where("kind = 'weak'").select(*KEY, "start", "end", stretch(F.col("start")).alias("stretch"))
+    weak = parts.where("kind = 'weak'").select(
+        *KEY, "start", "end", F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("end")))).alias("stretch")
+    )
     others = parts.where("kind != 'weak'").select(
         *KEY,
         F.col("kind").alias("other"),
         F.col("start").alias("other_start"),
         F.col("end").alias("other_end"),
-        F.explode(F.sequence(stretch(F.col("start")) - 2, stretch(F.col("end")) + 1)).alias("stretch"),
+        F.explode(F.sequence(stretch(F.col("start")) - 1, stretch(F.col("end")) + 1)).alias("stretch"),
     )
     near = (F.col("other_start") <= F.col("end") + scope) & (F.col("other_end") >= F.col("start") - scope)
     overlaps = (F.col("other_start") < F.col("end")) & (F.col("other_end") > F.col("start"))

@@ -56,6 +56,15 @@ def test_weak_parts_count_only_together(spark):
     assert spans[11] == "access:0:20,linked:21:45"
 
 
+def test_long_candidates_reach_the_parts_behind_them(spark):
+    texts = {n: "user=ann " + ("Zm9v" * n)[:n] + " 10.0.0.7" for n in (150, 390, 500, 610, 1000, 5000)}
+    apart = {-n: "user=ann " + ("Zm9v" * n)[:n] + " y" * 110 + " 10.0.0.7" for n in texts}
+    docs = spark.createDataFrame(list((texts | apart).items()), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in scan_documents(docs).collect()}
+    assert spans == {n: f"linked:9:{9 + n}" for n in texts} | dict.fromkeys(apart, "")
+    assert {r.text for r in redact_documents(docs.where("doc_id > 0")).collect()} == {"user=ann [secret] 10.0.0.7"}
+
+
 def test_redaction_removes_only_spans(spark):
     rows = [(i, t, len(t or "") if i else None, "x") for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found string")
