@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.ngrams import BUCKETS, fit_softmax, normalised, softmax, trigram_counts
 from tastemap.llm.tables import written
+from tastemap.llm.tokens import tokenizer_file, word_ids
 
 SAMPLED_PER_DOMAIN = 1000
 FLATTENING = 0.7
@@ -54,14 +55,16 @@ def fit_domains(labelled: DataFrame, per_domain: int = SAMPLED_PER_DOMAIN) -> di
     return {"domains": domains, "weights": weights}
 
 
-def predict_domains(docs: DataFrame, model: dict) -> DataFrame:
-    """The documents with n_tokens (words) and ``membership``, the chance of
-    each domain; a text without words has none."""
+def predict_domains(docs: DataFrame, model: dict, tokenizer: str) -> DataFrame:
+    """The documents with n_tokens, counted with the vocabulary in the file
+    ``tokenizer``, and ``membership``, the chance of each domain; a text
+    without tokens has none."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_ids(tokenizer)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            sizes = [len(t.split()) for t in texts]
+            sizes = [len(table.encode(t, None)) // 4 for t in texts]
             chances = np.zeros((len(texts), len(model["domains"])))
             for row, text in enumerate(texts):
                 if sizes[row] and model["domains"]:
@@ -69,6 +72,7 @@ def predict_domains(docs: DataFrame, model: dict) -> DataFrame:
                     chances[row] = softmax(scores[None].astype(float))[0]
             columns = [batch.column("doc_key"), pa.array(sizes, pa.int64()), pa.array(list(chances), pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_key", "n_tokens", "membership"])
+        table.forget()
 
     return docs.select("doc_key", "text").mapInArrow(predict, "doc_key struct<doc_id:%s,text_hash:long>, n_tokens long, membership array<double>" % docs.schema["doc_id"].dataType.simpleString())
 
@@ -144,19 +148,24 @@ def fit_rates(
 
 
 def mixing_rates(
-    docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, least: float = 0.0, most: float = MOST
+    docs: DataFrame,
+    labelled: DataFrame,
+    targets: dict[str, float] | None = None,
+    least: float = 0.0,
+    most: float = MOST,
+    tokenizer: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Rates for all documents, and the report of ``fit_rates``.
 
     ``labelled`` (text, domain) teaches the domains.  ``targets`` gives their
     shares; by default they lie between the domains' own and equal shares.
     Returns doc_id, n_tokens, domain (the likeliest), membership and rate.  A
-    text without words, or null, belongs to no domain and keeps rate 1.
+    text without tokens, or null, belongs to no domain and keeps rate 1.
     Repeated rows keep a row each; other columns are left out.
     """
     model = fit_domains(labelled)
     keyed = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key"))
-    members = written(predict_domains(keyed, model), "domain_members")
+    members = written(predict_domains(keyed, model, tokenizer or tokenizer_file()), "domain_members")
     rated, report = fit_rates(members, model["domains"], targets, least, most)
     names = F.array(*map(F.lit, model["domains"])) if model["domains"] else F.array(F.lit(None).cast("string"))
     likeliest = F.array_position("membership", F.array_max("membership")).cast("int") - 1

@@ -1,10 +1,14 @@
+import os
 import random
 
 import pytest
 
 from tastemap.llm.mixing import fit_rates, mix_documents, mixing_rates
+from tastemap.llm.tokens import tokenizer_file, word_ids
 from tests.conftest import data_root
 
+needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+
 
 def test_rates_reach_the_targets(spark):
     r = random.Random(2)
@@ -30,6 +34,7 @@ def documents(spark):
     return spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet")
 
 
+@needs_vocabulary
 def test_languages_are_told_apart_and_mixed(documents):
     labelled = documents.where("doc_id % 4 = 0").selectExpr("text", "lang as domain")
     rates, report = mixing_rates(documents, labelled)
@@ -42,6 +47,19 @@ def test_languages_are_told_apart_and_mixed(documents):
     assert after < before - 0.05
 
 
+@needs_vocabulary
+def test_rates_count_tokens_of_the_vocabulary(spark):
+    texts = ["the cat sat on the mat", "extraordinariamente desafortunadamente", "今天天气很好我们去公园散步吧", "a\tb\n c", " \n\t "]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, domain string")
+    rates, report = mixing_rates(docs, docs)
+    got = {r.doc_id: r.n_tokens for r in rates.collect()}
+    encode = word_ids(tokenizer_file()).tokenizer.encode
+    assert got == {i: len(encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert got[2] > 5 and got[4] == 0
+    assert abs(sum(r.tokens for r in report.collect()) - sum(got.values())) < 1e-6
+
+
+@needs_vocabulary
 def test_odd_rows(spark):
     rows = [(1, None, "a", 1), (None, "x y", None, 2), (2, "", "b", 3), (2, "", "b", 3), (3, "one two", "a", 4), (4, "ö ö", "b", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, rate int")
