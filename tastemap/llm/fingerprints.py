@@ -18,17 +18,15 @@ PRINT_CELLS = 8
 TABLE_CELLS = (16, 64)
 DIGESTS_PER_TABLE = 4
 ROUNDS = 8
-SHORT_TEXT = 400
 IDS_PER_RANGE = 100_000
 KEY = ["row_hash", "text_crc32"]
 
 
 def piece_digests(text: str) -> str:
-    """SQL for the distinct digests of a text's pieces; short texts are also
-    cut into words.  The last 16 bits of a digest check the others, which
-    tells a single digest from a mixture."""
-    clauses = f"split({text}, '[.!?;:,|\\\\n]+\\\\s*')"
-    pieces = f"if(length({text}) < {SHORT_TEXT}, concat({clauses}, split({text}, '\\\\s+')), {clauses})"
+    """SQL for the distinct digests of a text's pieces, which are its clauses
+    whatever its length, so that any two texts compare.  The last 16 bits of a
+    digest check the others, which tells a single digest from a mixture."""
+    pieces = f"split({text}, '[.!?;:,|\\\\n]+\\\\s*')"
     hashes = f"transform(filter({pieces}, p -> p != ''), p -> shiftright(xxhash64(p), 16))"
     return f"array_distinct(transform({hashes}, h -> shiftleft(h, 16) | (xxhash64(h) & 65535)))"
 

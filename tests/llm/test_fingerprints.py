@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from tastemap.llm.fingerprints import _peeled, fingerprint_versions, likeness
+from tastemap.llm.fingerprints import _peeled, fingerprint_versions, likeness, piece_digests
 
 
 def test_peeling_recovers_the_difference(spark):
@@ -25,6 +25,14 @@ def test_likeness_is_the_share_of_common_digests(spark):
         assert abs(r.near - len(a & b) / len(a | b)) < 1e-12
 
 
+def test_near_copies_of_any_length_are_alike(spark):
+    clauses = "".join(f"clause {i:02d} of it, " for i in range(60))
+    rows = spark.createDataFrame([(clauses[:n], clauses[: n + 2]) for n in (99, 399, 799)], "a string, b string")
+    digests = rows.select(*(F.expr(piece_digests(c)).alias(c) for c in "ab"))
+    near = [r[0] for r in digests.select(F.expr(likeness("a", "b"))).collect()]
+    assert near[0] > 0.6 and near[1] > 0.85 and near[2] > 0.9
+
+
 def edited(text, following):
     third = len(text) // 3
     return text[: len(text) - third] + following[:third]
