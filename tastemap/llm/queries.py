@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm import (
+    fill_in_middle,
     fingerprints,
     language,
     mixing,
@@ -76,3 +77,19 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences in the order in which training reads."""
     return training_order.order_sequences(table(spark, data_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their middle lines moved to the end, as digests of the
+    new text and of the text put together again from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored("output", "form")).alias("restored_sha256"),
+    )
