@@ -9,6 +9,7 @@ from tastemap.llm import (
     fill_in_middle,
     fingerprints,
     language,
+    language_model,
     mixing,
     near_vectors,
     packing,
@@ -93,3 +94,10 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         digest(F.col("output")).alias("output_sha256"),
         digest(fill_in_middle.restored("output", "form")).alias("restored_sha256"),
     )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, under a model of nine tenths."""
+    docs = table(spark, data_dir, "documents")
+    tenth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    return language_model.score_documents(docs, tenth == 0)
