@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -104,23 +103,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, number_rows: bool = False) -> DataFrame:
-    """Read one header CSV export; columns are found by their names.
-
-    Doubled quotes inside quoted cells (``"[""a""]"``) are the CSV escape, so
-    the escape character is the quote itself.  A column that is missing is an
-    error.  Exports of rating events may lack ``seq``, the arrival order; with
-    ``number_rows`` the rows' order in the file takes its place.
-    """
-    text = spark.read.option("header", True).option("escape", '"').csv(path)
-    if number_rows and "seq" not in text.columns:
-        text = text.withColumn("seq", F.monotonically_increasing_id())
-    missing = [f.name for f in SCHEMAS[name] if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return text.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name]))
-
-
 class Tables:
     """Lazy access to the tables of one data folder."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.lists import equipment_set
 from tastemap.settings import folder_key
-from tastemap.sources.tables import read_csv_table
+from tastemap.sources.csv_tables import load_csv_folder, read_csv_table
+from tastemap.sources.tables import SPLITS
 
 # Made-up rows in the layout of the CSV exports, with quoted list cells.
 RECIPES_CSV = """recipe_id,name,taste_bitterness,taste_sweetness,taste_acidity,taste_body,strength,required_equipment,required_products,tags
@@ -48,13 +49,54 @@ def test_interactions_csv(spark, tmp_path):
     assert rows[3]["timestamp"] is None
 
 
-def test_columns_are_found_by_name(spark, tmp_path):
-    path = tmp_path / "train.csv"
-    path.write_text("rating,user_id,recipe_id,timestamp\n4.5,u1,r1,2025-01-01 08:00:00\n3.0,u2,r2,\n", encoding="utf-8")
-    with pytest.raises(ValueError, match="seq"):
-        read_csv_table(spark, str(path), "interactions_train")
-    rows = read_csv_table(spark, str(path), "interactions_train", number_rows=True).collect()
-    assert [(r["seq"], r["user_id"], r["recipe_id"], r["rating"]) for r in rows] == [(0, "u1", "r1", 4.5), (1, "u2", "r2", 3.0)]
+EVENT = "user_id,recipe_id,rating,timestamp\n"
+
+
+def test_files_in_order_each_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "train.csv"
+    folder.mkdir()
+    time = "2025-01-01 08:00:00.000001"
+    (folder / "a.csv").write_text(f"{EVENT}u1,r1,5.0,{time}\n\nu2,r1,,\n")
+    # The larger file would be read first by its size.
+    later = "".join(f"4.0,u{i},x,r{i}\r\n" for i in range(3, 500))
+    (folder / "b.csv").write_text(f"\ufeffrating,user_id,more,recipe_id,timestamp\r\n{later}", newline="")
+    rows = read_csv_table(spark, str(folder), "interactions_train").orderBy("seq").collect()
+    assert [r.seq for r in rows] == list(range(1, 500))
+    assert tuple(rows[0]) == (1, "u1", "r1", 5.0, dt.datetime(2025, 1, 1, 8, 0, 0, 1))
+    assert [tuple(r) for r in rows[2:]] == [(i, f"u{i}", f"r{i}", 4.0, None) for i in range(3, 500)]
+
+
+@pytest.mark.parametrize("block", [37, 150, 1 << 20])
+def test_cells_with_line_breaks_across_blocks(spark, tmp_path, block):
+    """Every block size finds the same records, also where a block starts
+    inside a quoted cell.  The cells are made up for the test."""
+    cells = ["a", ' "b" ', "c,\nd", "\n\n", "", "é\r\n\n\nü" * 40, '"', "\"\n\"", " x"]
+    rows = [(f"u{i}", cells[i % len(cells)], i / 2) for i in range(120)]
+    quote = lambda text: '"' + text.replace('"', '""') + '"'
+    (tmp_path / "val.csv").write_text(
+        "recipe_id,user_id,timestamp,rating\n" + "".join(f"{quote(r)},{u},,{v}\n" for u, r, v in rows), newline=""
+    )
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        got = read_csv_table(spark, str(tmp_path / "val.csv"), "interactions_val").orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in got] == [(i, u, r or None, v, None) for i, (u, r, v) in enumerate(rows, 1)]
+
+
+def test_missing_columns_and_open_quotes(spark, tmp_path):
+    for name in ("users", "recipes", *SPLITS):
+        (tmp_path / f"{name}.csv").write_text(EVENT.replace("rating,", ""))
+    with pytest.raises(ValueError, match="recipes: .*recipes.csv has no column recipe_id, name|recipes: .*name"):
+        load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="has no column rating"):
+        read_csv_table(spark, str(tmp_path / "interactions_val.csv"), "interactions_val")
+    (tmp_path / "open.csv").write_text(EVENT + 'u1,"r1,,\n')
+    with pytest.raises(ValueError, match="still open"):
+        read_csv_table(spark, str(tmp_path / "open.csv"), "interactions_val")
+    (tmp_path / "none.csv").write_text(EVENT)
+    assert read_csv_table(spark, str(tmp_path / "none.csv"), "interactions_val").collect() == []
 
 
 def test_state_keys_do_not_depend_on_the_working_directory(tmp_path, monkeypatch):
