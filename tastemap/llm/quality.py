@@ -1,46 +1,53 @@
 """Quality scores by co-training on a page's text and on its metadata.
 
-Two classifiers see different things: one the words and runs of signs in the
-text, the other how long and how evenly built the page is and where it comes
-from.  Each labels the pages it is sure of for the other, round by round.  Their
-scores are then calibrated on labelled pages and combined.
+Two classifiers see different things: one the text, by its words, word stems and
+layout; the other only what is recorded about the page, its source, language and
+length.  Each labels the pages it is sure of for the other, round by round.  Their
+scores are then calibrated on labelled pages and combined.  Samples are drawn by
+hashes of the documents, so results don't depend on how these are dealt.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.ngrams import fit_softmax, softmax
 from tastemap.llm.tables import in_slices, written
 
 SAMPLED_LABELLED = 12_000
-SAMPLED_UNLABELLED = 12_000
-VOCABULARY = 300
+SAMPLED_OTHERS = 12_000
+VOCABULARY = 400
 LEAST_PAGES = 8
 LEAST_LIFT = 4.5
 STEM = 5
+OFTEN = (2, 4)
 COTRAINING_ROUNDS = 3
 SURE = 0.97
-SOURCE_BUCKETS = 16
+BUCKETS = 16
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]{2,}")
+RECORDED = {"source": "string", "lang": "string", "n_chars": "double"}
 
 
 def page_tokens(text: str | None) -> set[str]:
-    """The distinct words, runs of signs and word stems of the whole text."""
-    tokens = set(TOKEN.findall((text or "").lower()))
-    return tokens | {t[:STEM] + "-" for t in tokens if len(t) > STEM}
+    """The distinct words, runs of signs and word stems of the whole text, and
+    the stems that several of its words share."""
+    tokens = TOKEN.findall((text or "").lower())
+    stems = Counter(t[:STEM] for t in tokens if len(t) > STEM)
+    often = {f"{stem}-{least}" for stem, n in stems.items() for least in OFTEN if n >= least}
+    return {*tokens, *(f"{stem}-" for stem in stems), *often}
 
 
-def page_metadata(text: str | None, source: str | None) -> list[float]:
-    """Length, layout and source of a page."""
+def page_layout(text: str | None) -> list[float]:
+    """How long and how evenly built a text is, and the shares of its signs."""
     text = text or ""
     words, lines = text.split(), text.count("\n") + 1
     n, size = max(len(words), 1), max(len(text), 1)
@@ -48,35 +55,56 @@ def page_metadata(text: str | None, source: str | None) -> list[float]:
     upper, lower, digits = raw[65:91].sum(), raw[97:123].sum(), raw[48:58].sum()
     signs = raw[33:48].sum() + raw[58:65].sum() + raw[91:97].sum() + raw[123:127].sum()
     repeats = sum(map(eq, words, words[1:])) / n
-    bucket = [0.0] * SOURCE_BUCKETS
-    if source is not None:
-        bucket[zlib.crc32(source.encode("utf-8", "surrogatepass")) % SOURCE_BUCKETS] = 0.3
     layout = [np.log1p(n) / 8, np.log1p(n / lines) / 5, min(size / n, 30) / 15, len(set(words)) / n]
     shares = [upper * 3, lower, digits * 10, signs * 5, repeats * 2, float(upper > lower), float(repeats > 0.2), float(signs > 0.08)]
-    return [float(v) for v in (*layout, *shares, *bucket)]
+    return [float(v) for v in (*layout, *shares)]
+
+
+def page_record(source: str | None, lang: str | None, n_chars: float | None) -> list[float]:
+    """What is known of a page without reading it."""
+    record = [0.0] * (2 * BUCKETS + 2)
+    for place, value in enumerate((source, lang)):
+        if value is not None:
+            record[place * BUCKETS + zlib.crc32(value.encode("utf-8", "surrogatepass")) % BUCKETS] = 0.3
+    record[-2:] = [float(np.log1p(max(n_chars or 0.0, 0.0)) / 10), float(n_chars is None)]
+    return record
+
+
+def _pages(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """The text and what is recorded of each page; missing columns are null."""
+    recorded = [F.col(c).cast(t).alias(c) if c in docs.columns else F.lit(None).cast(t).alias(c) for c, t in RECORDED.items()]
+    return docs.select("text", *recorded, *more)
 
 
 def telling_tokens(labelled: DataFrame, count: int = VOCABULARY) -> list[str]:
     """The tokens whose pages' labels differ most from what chance allows."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[^\p{L}\p{N}\s_]{2,}"), F.lit(0))
-    stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM), lambda w: F.concat(F.left(w, F.lit(STEM)), F.lit("-")))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            tokens = pa.array([list(page_tokens(t)) for t in batch.column("text").to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("is_good"), tokens], ["is_good", "tokens"])
+
     share = labelled.agg(F.avg("is_good")).first()[0]
     if share is None:
         return []
-    tokens = labelled.select("is_good", F.explode(F.array_distinct(F.concat(words, stems))).alias("token")).groupBy("token")
+    pages = labelled.select("text", "is_good").mapInArrow(split, "is_good int, tokens array<string>")
+    tokens = pages.select("is_good", F.explode("tokens").alias("token")).groupBy("token")
     seen = tokens.agg(F.count("*").alias("n"), F.sum("is_good").alias("good")).where(F.col("n") >= LEAST_PAGES)
     spread = F.sqrt(F.col("n") * max(share * (1 - share), 1e-6))
-    ranked = seen.withColumn("lift", F.abs(F.col("good") - F.col("n") * share) / spread)
+    ranked = seen.withColumn("lift", F.round(F.abs(F.col("good") - F.col("n") * share) / spread, 6))
     ranked = ranked.where(F.col("lift") >= LEAST_LIFT)
     return [r.token for r in ranked.orderBy(F.desc("lift"), "token").limit(count).collect()]
 
 
-def _views(texts: list, sources: list, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _views(batch: pa.RecordBatch, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    texts = batch.column("text").to_pylist()
     words = np.zeros((len(texts), len(vocabulary)), np.float32)
     for row, text in enumerate(texts):
         words[row, [vocabulary[t] for t in vocabulary.keys() & page_tokens(text)]] = 1
-    metadata = np.array([page_metadata(*page) for page in zip(texts, sources)], np.float32)
-    return words, metadata.reshape(len(texts), 12 + SOURCE_BUCKETS)
+    layout = np.array([page_layout(t) for t in texts], np.float32).reshape(len(texts), 12)
+    missing = [None] * len(texts)
+    records = zip(*(batch.column(c).to_pylist() if c in batch.schema.names else missing for c in RECORDED))
+    return np.hstack([words, layout]), np.array([page_record(*r) for r in records], np.float32).reshape(len(texts), 2 * BUCKETS + 2)
 
 
 def _logit(view: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -99,8 +127,16 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> dict:
-    """Learns from bounded samples of the labelled and the other documents.
+def _sampled(rows: DataFrame, most: int, total: int) -> DataFrame:
+    """About ``most`` of the rows, by the hash in their column ``key``."""
+    return rows.where(F.pmod("key", F.lit(1_000_003)) < 1_000_003 * min(1.0, most / max(total, 1)))
+
+
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, most_labelled: int = SAMPLED_LABELLED, most_others: int = SAMPLED_OTHERS
+) -> dict:
+    """Learns from at most about ``most_labelled`` labelled and ``most_others``
+    other documents.
 
     A document is good if its quality is 1 and it isn't toxic; a missing label
     of the two counts as harmless, and one without either isn't used.
@@ -110,38 +146,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> dict:
         labels.where("doc_id is not null and (quality is not null or toxic is not null)")
         .groupBy("doc_id")
         .agg(F.min(good.cast("int")).alias("is_good"))
+        .withColumn("key", F.xxhash64("doc_id", F.lit(11)))
     )
-    share = lambda most, n: min(1.0, most / max(n, 1))
-    labelled_marks = marks.sample(share(SAMPLED_LABELLED, marks.count()), seed=11)
-    pages = docs.select("doc_id", "text", "source")
-    labelled = written(pages.join(F.broadcast(labelled_marks), "doc_id").drop("doc_id"), "quality_sample")
-    others = pages.sample(share(SAMPLED_UNLABELLED, docs.count()), seed=12).select("text", "source", F.lit(-1).alias("is_good"))
+    marks = F.broadcast(_sampled(marks, most_labelled, marks.count()).drop("key"))
+    pages = _pages(docs, "doc_id", F.xxhash64("doc_id", "text").alias("key"))
+    labelled = written(pages.join(marks, "doc_id").drop("doc_id"), "quality_sample")
+    others = _sampled(pages.drop("doc_id").withColumn("is_good", F.lit(-1)), most_others, docs.count())
     vocabulary = {t: i for i, t in enumerate(telling_tokens(labelled))}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            words, metadata = _views(batch.column("text").to_pylist(), batch.column("source").to_pylist(), vocabulary)
-            present = [np.flatnonzero(row).tolist() for row in words]
-            columns = [batch.column("is_good"), pa.array(present, pa.list_(pa.int32())), pa.array(metadata.tolist(), pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["is_good", "present", "metadata"])
+            views = [pa.array([row.tobytes() for row in view], pa.binary()) for view in _views(batch, vocabulary)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("is_good"), *views], ["key", "is_good", "seen", "recorded"])
 
-    sample = labelled.select("text", "source", "is_good").union(others)
-    rows = sample.mapInArrow(describe, "is_good int, present array<int>, metadata array<float>").toArrow()
+    rows = labelled.union(others).mapInArrow(describe, "key long, is_good int, seen binary, recorded binary").toArrow()
+    rows = rows.sort_by([("key", "ascending"), ("is_good", "ascending")])
     marked = rows.column("is_good").to_numpy().astype(np.int64)
-    words = np.zeros((len(marked), len(vocabulary)), np.float32)
-    for row, present in enumerate(rows.column("present").to_pylist()):
-        words[row, present] = 1
-    metadata = np.array(rows.column("metadata").to_pylist(), np.float32).reshape(len(marked), 12 + SOURCE_BUCKETS)
     if len(set(marked[marked >= 0])) < 2:
         return {"vocabulary": vocabulary, "weights": None}
+    views = [np.frombuffer(b"".join(rows.column(c).to_pylist()), np.float32).reshape(len(marked), -1) for c in ("seen", "recorded")]
     # A fifth of the labelled pages is kept for calibration.
-    kept = (marked >= 0) & (np.arange(len(marked)) % 5 == 0)
+    kept = (marked >= 0) & (rows.column("key").to_numpy() % 5 == 0)
     if len(set(marked[kept])) < 2 or len(set(marked[(marked >= 0) & ~kept])) < 2:
         kept = np.zeros(len(marked), bool)
-    learning = ~kept
-    weights = co_train((words[learning], metadata[learning]), marked[learning])
+    weights = co_train((views[0][~kept], views[1][~kept]), marked[~kept])
     judged = kept if kept.any() else marked >= 0
-    logits = np.stack([_logit(words[judged], weights[0]), _logit(metadata[judged], weights[1])], axis=1)
+    logits = np.stack([_logit(v[judged], w) for v, w in zip(views, weights)], axis=1)
     calibration = [fit_softmax(np.clip(v, -12, 12) / 4, marked[judged], 2, steps=400) for v in (logits[:, :1], logits[:, 1:], logits)]
     return {"vocabulary": vocabulary, "weights": weights, "calibration": calibration}
 
@@ -150,8 +180,7 @@ def _chances(batch: pa.RecordBatch, model: dict) -> np.ndarray:
     """Rows for quality, text_quality and metadata_quality of a batch."""
     chances = np.ones((3, batch.num_rows))
     if model["weights"] and batch.num_rows:
-        views = _views(batch.column("text").to_pylist(), batch.column("source").to_pylist(), model["vocabulary"])
-        logits = np.stack([_logit(v, w) for v, w in zip(views, model["weights"])], axis=1)
+        logits = np.stack([_logit(v, w) for v, w in zip(_views(batch, model["vocabulary"]), model["weights"])], axis=1)
         sides = np.clip(logits, -12, 12) / 4
         one = np.ones((batch.num_rows, 1))
         for row, side in enumerate((sides, sides[:, :1], sides[:, 1:])):
@@ -172,7 +201,7 @@ def score_quality(docs: DataFrame, model: dict) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *names])
 
     schema = f"doc_id {id_type}, " + ", ".join(f"{n} double" for n in names)
-    return docs.select("doc_id", "text", "source").mapInArrow(score, schema)
+    return _pages(docs, "doc_id").mapInArrow(score, schema)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
@@ -190,6 +219,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5)
 def assess_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Scores all documents; ``is_kept`` says whether quality reaches ``least``.
 
-    Null texts are scored like empty ones.  Repeated rows keep a row each.
-    Other columns are left out."""
+    Null texts are scored like empty ones, and very long ones as a whole.  Repeated
+    rows keep a row each.  Columns other than those in ``RECORDED`` don't matter."""
     return score_quality(docs, fit_quality(docs, labels)).withColumn("is_kept", F.col("quality") >= least)

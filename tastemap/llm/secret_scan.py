@@ -152,22 +152,38 @@ def scan_documents(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     )
 
 
+def _kept_pieces(spans: DataFrame) -> DataFrame:
+    """Per text the pieces before its secrets, as (from, length), and where the
+    last secret ends.  Spans that overlap count as one."""
+    before = Window.partitionBy(*KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    rows = spans.select(*KEY, F.explode("found").alias("span")).select(*KEY, "span.start", "span.end")
+    rows = rows.withColumn("from", F.coalesce(F.max("end").over(before), F.lit(0)))
+    piece = F.when(F.col("start") >= F.col("from"), F.struct("from", (F.col("start") - F.col("from")).alias("length")))
+    return rows.groupBy(*KEY).agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.max("end").alias("last"))
+
+
 def redact_documents(docs: DataFrame, scope: int = SCOPE, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; all columns stay
-    as they are but for text, and n_chars where there is one."""
-    spans = broadcast_if_few(written(spans_by_text(docs, scope), "secret_spans"), BROADCAST_TEXTS)
-    # Walks the spans in order: what precedes a span is kept, and spans that
-    # overlap the last one add nothing.
-    rebuilt = F.expr(
-        "aggregate(found, struct(cast(1 as long) as at, cast(array() as array<string>) as kept),"
-        " (a, s) -> struct(greatest(a.at, s.end + 1) as at, if(s.start + 1 < a.at, a.kept,"
-        " concat(a.kept, array(substring(text, int(a.at), int(s.start + 1 - a.at))))) as kept),"
-        f" a -> concat(array_join(a.kept, '{mark}'), '{mark}', substring(text, int(a.at))))"
-    )
-    keyed = text_key(docs).join(spans, KEY, "left")
-    changes = {"text": F.when(F.col("found").isNotNull(), rebuilt).otherwise(F.col("text"))}
-    changed = keyed.withColumns(changes)
-    if "n_chars" in docs.columns:
-        length = F.when(F.col("found").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
-        changed = changed.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    as they are but for text, and n_chars where there is one.  A text is taken
+    apart once, however long it is and however many secrets it holds."""
+    spans = written(spans_by_text(docs, scope), "secret_spans")
+    pieces = broadcast_if_few(written(_kept_pieces(spans), "secret_spans"), BROADCAST_TEXTS)
+    document = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    keyed = text_key(docs.select(document, "text")).drop("text").join(pieces, KEY, "left")
+
+    def without_secrets(letters: Column) -> Column:
+        part = lambda start, length: F.array_join(F.slice(letters, (start + 1).cast("int"), length.cast("int")), "")
+        kept = F.transform("pieces", lambda p: part(p["from"], p["length"]))
+        rest = part(F.col("last"), F.greatest(F.size(letters) - F.col("last"), F.lit(0)))
+        return F.array_join(F.concat(kept, F.array(rest)), mark)
+
+    # As an argument, the list of letters is made once for all pieces.
+    letters = F.array(F.regexp_extract_all("document.text", F.lit("(?s)."), F.lit(0)))
+    text = F.when(F.col("pieces").isNotNull(), F.transform(letters, without_secrets)[0]).otherwise(F.col("document.text"))
+    changed = keyed.select("document", "pieces", text.alias("changed_text"))
+    columns = {c: F.col(f"document.`{c}`").alias(c) for c in docs.columns}
+    columns["text"] = F.col("changed_text").alias("text")
+    if "n_chars" in columns:
+        length = F.when(F.col("pieces").isNotNull(), F.length("changed_text")).otherwise(F.col("document.n_chars"))
+        columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return changed.select(*columns.values())

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.llm.quality import assess_documents
+from tastemap.llm.quality import assess_documents, keep_good_documents
 from tests.conftest import data_root
 
 
@@ -28,3 +28,14 @@ def test_odd_rows_and_no_labels(spark):
     assert assess_documents(docs.limit(0), marks).collect() == []
     both = marks.union(spark.createDataFrame([(1, 0, 1)], marks.schema))
     assert all(0 <= r.quality <= 1 for r in assess_documents(docs, both).collect())
+
+
+def test_same_scores_from_any_partitioning_and_with_any_columns(spark):
+    folder = f"{data_root()}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    one, two = ({r.doc_id: r.quality for r in assess_documents(docs.repartition(n), labels).collect()} for n in (2, 5))
+    assert one == pytest.approx(two, abs=1e-5)
+    clashing = docs.withColumns({"is_good": F.lit("x"), "key": F.lit("y"), "quality": F.lit("z")}).drop("n_chars")
+    kept = keep_good_documents(clashing, labels)
+    assert kept.columns == clashing.columns and 0.7 < kept.count() / docs.count() < 1

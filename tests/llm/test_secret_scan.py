@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from tastemap.llm.secret_scan import redact_documents, scan_documents
 
@@ -68,7 +69,7 @@ def test_long_candidates_reach_the_parts_behind_them(spark):
 def test_redaction_removes_only_spans(spark):
     rows = [(i, t, len(t or "") if i else None, "x") for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found string")
-    got = {r.doc_id: r for r in redact_documents(docs.drop("found")).collect()}
+    got = {r.doc_id: r for r in redact_documents(docs).collect()}
     assert got[0].text == TEXTS[0] and got[0].n_chars is None and got[2].text is None
     assert got[8].text == "user=ann [secret] host 10.0.0.7"
     assert got[4].text == f"token=secret: [secret]"
@@ -76,6 +77,23 @@ def test_redaction_removes_only_spans(spark):
     assert all(not base_spans(r.text) for r in got.values())
 
 
+def test_redaction_keeps_columns_with_any_name(spark):
+    names = ["found", "text_hash", "text_crc32", "pieces", "document", "last", "a.b"]
+    docs = spark.createDataFrame([(TEXTS[8], *names), ("plain", *names)], ["text", *names])
+    got = redact_documents(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [("plain", *names), ("user=ann [secret] host 10.0.0.7", *names)]
+
+
+def test_redaction_of_very_many_secrets(spark):
+    lines = [f"é token = abcdefghijklmn{i}" for i in range(30_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines) + "!")], "doc_id long, text string")
+    started = time.monotonic()
+    (row,) = redact_documents(docs).collect()
+    assert row.text == "\n".join(["é [secret]"] * 30_000) + "!"
+    assert time.monotonic() - started < 60
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scan_documents(docs).collect() == [] and redact_documents(docs).collect() == []
