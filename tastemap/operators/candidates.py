@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tastemap.functions.lists import equipment_set, set_key
 from tastemap.functions.scoring import normalized_strength
 from tastemap.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, salted_join
 from tastemap.operators.prepare import recipe_equipment, user_equipment
-from tastemap.settings import DEFAULT, TASTE_AXES
+from tastemap.settings import DEFAULT, TASTE_AXES, ensure_checkpoint_dir
 
 
 def user_sets(users: DataFrame) -> DataFrame:
@@ -163,6 +163,15 @@ def eligibility(users: DataFrame, recipes: DataFrame) -> Eligibility:
     )
 
 
+def shared_eligibility(users: DataFrame, recipes: DataFrame) -> Eligibility:
+    """Eligibility for plans that use it in several branches: the containment
+    join runs once and its result is checkpointed."""
+    ensure_checkpoint_dir(users.sparkSession)
+    elig = eligibility(users, recipes)
+    by_set = elig.by_set.checkpoint()
+    return replace(elig, by_set=by_set, with_recipes=by_set.join(recipe_side(recipes), "recipe_id"))
+
+
 def attach_users(user_side: DataFrame, set_side: DataFrame, set_rows_bound: int) -> DataFrame:
     """Join user rows (carrying ``set_key``) to per-set rows.
 

@@ -142,6 +142,59 @@ def known_users(requested: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     return ids.join(keys, "user_id", "left_semi"), ids.join(keys, "user_id", "left_anti")
 
 
+# Names under which exports hold a user's taste for an axis, first choice first.
+PREFERENCE_PREFIXES = ("taste_pref_", "pref_", "preferred_")
+
+
+def standard_users(users: DataFrame) -> DataFrame:
+    """Users with their preferences in ``taste_pref_<axis>``, whatever an export
+    calls them: of the accepted columns that exist, the first with a value."""
+    present = set(users.columns)
+    read, resolved = set(), {}
+    for axis in TASTE_AXES:
+        names = [p + axis for p in PREFERENCE_PREFIXES if p + axis in present]
+        read |= set(names)
+        value = F.coalesce(*map(F.col, names)) if names else F.lit(None)
+        resolved[f"taste_pref_{axis}"] = value.cast("double")
+    kept = [c for c in users.columns if c not in read]
+    return users.select(*kept, *[value.alias(name) for name, value in resolved.items()])
+
+
+def standard_recipes(recipes: DataFrame) -> DataFrame:
+    """Recipes with their tastes in ``taste_<axis>`` (else from ``<axis>``), and
+    their equipment in ``required_equipment``, which a column ``equipment``
+    overrides."""
+    present = set(recipes.columns)
+    tastes = {a: f"taste_{a}" if f"taste_{a}" in present else a for a in TASTE_AXES}
+    values = {f"taste_{a}": (F.col(c) if c in present else F.lit(None)).cast("double") for a, c in tastes.items()}
+    equipment = "equipment" if "equipment" in present else "required_equipment"
+    values["required_equipment"] = F.col(equipment)
+    read = {*tastes.values(), *values, equipment}
+    return recipes.select(*[c for c in recipes.columns if c not in read], *[v.alias(c) for c, v in values.items()])
+
+
+def resolved_entities(users: DataFrame, recipes: DataFrame, neutral: float = DEFAULT.neutral_preference) -> DataFrame:
+    """Tastes, strength and equipment of all users and recipes, as scoring sees
+    them, from tables under any accepted column names."""
+    users, recipes = standard_users(users), standard_recipes(recipes)
+    strength = F.coalesce(normalized_strength(F.col("preferred_strength")), F.lit(neutral))
+    of_users = users.select(
+        F.lit("user").alias("kind"),
+        F.col("user_id").alias("id"),
+        *[F.coalesce(F.col(f"taste_pref_{a}"), F.lit(neutral)).alias(a) for a in TASTE_AXES],
+        strength.alias("strength"),
+        equipment_set(F.col("owned_equipment")).alias("equipment"),
+    )
+    of_recipes = recipes.select(
+        F.lit("recipe").alias("kind"),
+        F.col("recipe_id").alias("id"),
+        *[F.col(f"taste_{a}").alias(a) for a in TASTE_AXES],
+        normalized_strength(F.col("strength")).alias("strength"),
+        equipment_set(F.col("required_equipment")).alias("equipment"),
+    )
+    return of_users.unionByName(of_recipes)
+
+
 def resolve_item_features(candidates: DataFrame) -> DataFrame:
     """Item features for scoring a candidate table whose columns may vary.
 

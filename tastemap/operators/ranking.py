@@ -22,6 +22,7 @@ from tastemap.operators.candidates import (
     candidates,
     eligibility,
     preference_side,
+    shared_eligibility,
     user_sets,
 )
 from tastemap.operators.history import PROFILE_AXES, decayed_popularity, taste_profiles
@@ -183,7 +184,7 @@ def recommend_all_strategies(
     (``taste_rankings``); eligibility and the de-duplicated rated events are
     each computed once for all branches.
     """
-    elig = eligibility(users, recipes)
+    elig = shared_eligibility(users, recipes)
     rated = rated_history(interactions)
     popularity = decayed_popularity(interactions, params, rated)
     profiles = taste_profiles(interactions, recipes, params.profile_decay, params, rated)

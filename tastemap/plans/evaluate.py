@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tastemap.functions.scoring import distance_score, like_label
 from tastemap.operators import evaluation as ev
 from tastemap.operators import ranking
-from tastemap.operators.candidates import eligibility, recipe_side
+from tastemap.operators.candidates import recipe_side, shared_eligibility
 from tastemap.operators.collaborative import predicted_ratings
 from tastemap.operators.joins import salted_join
 from tastemap.operators.prepare import rated_history
-from tastemap.operators.tuning import tune_profile_weights as tune_trials
+from tastemap.operators import tuning
 from tastemap.settings import DEFAULT, TASTE_AXES
+from tastemap.sources.models import new_model_path, publish
 from tastemap.sources.tables import Tables
 
 VALIDATION_SPLITS = ("interactions_val", "interactions_val_cold")
@@ -76,7 +77,7 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     truth = ev.ground_truth(t.interactions_val)
     users = _judged(t.users, truth)
-    elig = eligibility(users, t.recipes)
+    elig = shared_eligibility(users, t.recipes)
     unit = {a: 1.0 for a in TASTE_AXES}
     by_taste = ranking.taste_rankings(
         users, t.recipes, stated={"content_only": unit, "weighted_content": DEFAULT.weights}, elig=elig
@@ -158,13 +159,34 @@ def approx_content_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.approx_roc_auc(content_scored_validation(Tables(spark, data_dir)))
 
 
-
 def tune_profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean NDCG@5 of history-profile rankings for every weight_trials setting
-    on the first 100 rated warm-validation users, best marked."""
+    on the first 100 rated warm-validation users, best marked.  The trial table
+    is written with all settings."""
     t = Tables(spark, data_dir)
     cohort = ev.evaluation_cohort(t.interactions_val, 100, rated_only=True)
-    return tune_trials(t.weight_trials, t.interactions_train, t.interactions_val, t.recipes, t.users, cohort)
+    scores = tuning.tune_profile_weights(
+        t.weight_trials, t.interactions_train, t.interactions_val, t.recipes, t.users, cohort
+    )
+    written = _written_trials(spark, data_dir, scores.join(t.weight_trials, "trial_id"), "weight_trials")
+    return written.select(*scores.columns)
+
+
+def search_profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty settings of the history-profile ranking, chosen from the results of
+    earlier ones, with their mean NDCG@5 over all rated warm-validation users.
+    The trial table is written; its best row is marked."""
+    t = Tables(spark, data_dir)
+    found = tuning.search_profile_weights(t.interactions_train, t.interactions_val, t.recipes, t.users)
+    return _written_trials(spark, data_dir, found, "weight_search")
+
+
+def _written_trials(spark: SparkSession, data_dir: str, trials: DataFrame, name: str) -> DataFrame:
+    """The trial table, written to a fresh shared folder and read back."""
+    path = new_model_path(spark, data_dir, name)
+    trials.coalesce(1).write.parquet(path)
+    publish(spark, data_dir, path, name, "")
+    return spark.read.schema(trials.schema).parquet(path)
 
 
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

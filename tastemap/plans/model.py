@@ -16,6 +16,7 @@ from tastemap.operators.ranking import (
     recommend_popular,
     recommend_weighted_content,
 )
+from tastemap.settings import TASTE_AXES
 from tastemap.sources.models import (
     PRESET,
     TRIALS,
@@ -34,11 +35,19 @@ REFIT_ROUNDS = 2000
 
 
 def input_state(spark: SparkSession, data_dir: str) -> str:
-    """Tells whether the tables a model learns from have changed: their row
-    counts and the last event."""
+    """Tells whether the tables a model learns from have changed: the number of
+    their rows and a sum of hashes over the columns that make its features."""
     t = Tables(spark, data_dir)
-    events, last = t.interactions_train.agg(F.count(F.lit(1)), F.max("seq")).first()
-    return f"{events}-{last}-{t.recipes.count()}-{t.users.count()}"
+    learned = {
+        t.interactions_train: ("seq", "user_id", "recipe_id", "rating"),
+        t.recipes: ("recipe_id", *[f"taste_{a}" for a in TASTE_AXES], "strength"),
+        t.users: ("user_id", *[f"taste_pref_{a}" for a in TASTE_AXES], "preferred_strength"),
+    }
+    states = []
+    for table, columns in learned.items():
+        hashes = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+        states += table.agg(F.count(F.lit(1)), F.coalesce(hashes, F.lit(0))).first()
+    return "_".join(map(str, states))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

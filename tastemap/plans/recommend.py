@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.operators import collaborative, ranking
+from tastemap.operators import collaborative, ranking, upgrades
 from tastemap.sources.models import latest_path, load_model
 from tastemap.sources.tables import Tables
 
@@ -74,6 +74,12 @@ def user_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.user_user_cf(t.users, t.recipes, t.interactions_train)
 
 
+def equipment_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the missing devices by the number of recipes each would unlock."""
+    t = Tables(spark, data_dir)
+    return upgrades.equipment_upgrades(t.users, t.recipes)
+
+
 def export_recommendations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The serving export: one nested record per user with the cold-start
     flag and the explained top five of the hybrid strategy (the like model

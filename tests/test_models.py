@@ -143,3 +143,18 @@ def test_leaderboard_uses_the_fitted_model(spark, sf0001):
     total = scores.agg(F.sum("ndcg")).first()[0]
     assert board["hybrid_ml"]["ndcg_at_5"] == pytest.approx(total / judged, abs=1e-4)
     assert {r["users"] for r in board.values()} == {judged} and sorted(r["place"] for r in board.values()) == [1, 2, 3, 4, 5]
+
+
+def test_changed_values_need_a_new_model(spark, sf0001, tmp_path):
+    from tastemap.plans.model import input_state
+
+    t = Tables(spark, sf0001)
+    for name in ("recipes", "users", "interactions_train"):
+        getattr(t, name).write.parquet(str(tmp_path / "same" / f"{name}.parquet"))
+        changed = getattr(t, name)
+        if name == "recipes":
+            changed = changed.withColumn("taste_body", F.lit(1.0) - F.col("taste_body"))
+        changed.write.parquet(str(tmp_path / "changed" / f"{name}.parquet"))
+    state = input_state(spark, sf0001)
+    assert input_state(spark, str(tmp_path / "same")) == state
+    assert input_state(spark, str(tmp_path / "changed")) != state
