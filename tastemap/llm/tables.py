@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,11 +12,21 @@ from pyspark.sql import functions as F
 from tastemap.settings import shared_folder
 
 
+def release_memory() -> None:
+    """Gives memory that is no longer used back to the system.  Workers stay
+    alive between tasks, and would otherwise keep what their largest one took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The batches in smaller pieces, to hold fewer texts as Python objects."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    release_memory()
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:

@@ -11,6 +11,8 @@ import os
 import unicodedata
 from functools import lru_cache
 
+from tastemap.llm.tables import release_memory
+
 END_OF_DOCUMENT = 2
 CACHED_WORDS = 300_000
 
@@ -81,6 +83,7 @@ class WordIds(dict):
         """Drops all words, so that an idle worker holds little memory."""
         self.clear()
         self.older = {}
+        release_memory()
 
     def encode(self, text: str | None, end: int | None = END_OF_DOCUMENT) -> bytes:
         """All ids of the text, then ``end``; a null text counts as empty."""
