@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.scoring import distance_score, like_label
+from tastemap.operators import backtest
 from tastemap.operators import evaluation as ev
-from tastemap.operators import ranking
+from tastemap.operators import ranking, tuning
 from tastemap.operators.candidates import recipe_side, shared_eligibility
 from tastemap.operators.collaborative import predicted_ratings
 from tastemap.operators.joins import salted_join
 from tastemap.operators.prepare import rated_history
-from tastemap.operators import tuning
 from tastemap.settings import DEFAULT, TASTE_AXES
 from tastemap.sources.models import new_model_path, publish
 from tastemap.sources.tables import Tables
@@ -189,6 +189,13 @@ def _written_trials(spark: SparkSession, data_dir: str, trials: DataFrame, name:
     return spark.read.schema(trials.schema).parquet(path)
 
 
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NDCG@5 of three strategies at six quarter starts, each ranked with what
+    was known by then and judged on the three months after."""
+    t = Tables(spark, data_dir)
+    return backtest.rolling_backtest(t.users, t.recipes, t.interactions_train)
+
+
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and RMSE of predicted against actual warm-validation ratings.
 
