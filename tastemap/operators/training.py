@@ -207,8 +207,14 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     return sorted(pairs, key=lambda p: (-p[1], p[0]))
 
 
+def candidate_likes(model: PipelineModel, users: DataFrame, recipes: DataFrame) -> DataFrame:
+    """``(user_id, recipe_id, probability)`` of a like for all makeable recipes
+    that have every feature."""
+    cands = candidate_features(users, recipes).na.drop(subset=list(MODEL_FEATURES))
+    return predict_like(model, cands).select("user_id", "recipe_id", "probability")
+
+
 def recommend_ml(model: PipelineModel, users: DataFrame, recipes: DataFrame, n: int = DEFAULT.top_n) -> DataFrame:
     """Per user, the ``n`` makeable recipes most likely to be liked."""
-    cands = candidate_features(users, recipes).na.drop(subset=list(MODEL_FEATURES))
-    scored = predict_like(model, cands).select("user_id", "recipe_id", F.col("probability").alias("score"))
+    scored = candidate_likes(model, users, recipes).withColumnRenamed("probability", "score")
     return top_n(scored, n).select(*RANKING_COLUMNS)

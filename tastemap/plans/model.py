@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastemap.operators import blend
 from tastemap.operators import evaluation as ev
 from tastemap.operators import training as tr
 from tastemap.operators.collaborative import user_user_cf
+from tastemap.operators.history import decayed_popularity
 from tastemap.operators.ranking import (
     RANKING_COLUMNS,
     recommend_content,
@@ -288,6 +290,24 @@ def recommend_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.recommend_ml(_saved_or_trained(spark, data_dir), t.users, t.recipes)
 
 
+def recommend_hybrid_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five makeable recipes per user by a blend of like probability and
+    popularity.  Its weight is the best of eleven on warm validation; the mean
+    NDCG@5 of each is written as a table."""
+    t = Tables(spark, data_dir)
+    popularity = blend.relative_popularity(t.recipes, decayed_popularity(t.interactions_train))
+    model, truth = _saved_or_trained(spark, data_dir), ev.ground_truth(t.interactions_val)
+
+    def candidates(users: DataFrame) -> DataFrame:
+        return blend.with_popularity(tr.candidate_likes(model, users, t.recipes), popularity)
+
+    judged = t.users.join(truth.select("user_id").distinct(), "user_id", "left_semi")
+    path = new_model_path(spark, data_dir, "blend_weights")
+    blend.weight_results(candidates(judged), truth).coalesce(1).write.parquet(path)
+    publish(spark, data_dir, path, "blend_weights", input_state(spark, data_dir))
+    return blend.recommend_blend(candidates(t.users), blend.best_weight(spark.read.parquet(path)))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean NDCG@5 on warm validation of all five strategies, with the fitted
     like model as hybrid_ml and collaborative filtering as user_hybrid.
