@@ -76,8 +76,9 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in the order in which training reads."""
-    return training_order.order_sequences(table(spark, data_dir, "documents"))
+    """All documents as token sequences in the order in which training reads,
+    written to a new shared folder: one row per record with its file and place."""
+    return training_order.write_shards(table(spark, data_dir, "documents"), shared_folder(spark, "shards"))
 
 
 def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Token sequences in training order, in shards of fixed-size records.
 
 Every sequence has a number, and a keyed permutation turns numbers into slots:
-the order in which training reads.  Nothing is sorted at random or kept in
-memory, and the same key gives the same order again.  A shard holds one range
-of slots; its records have one size, so slot k starts at a known byte and
-reading resumes anywhere.
+the order in which training reads.  Numbers follow from the documents alone, so
+the same documents and key give the same order however the rows are
+partitioned.  A shard is a file that holds one range of slots; its records have
+one size, so slot k starts at a known byte and reading resumes anywhere.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from tastemap.llm.tokens import END_OF_DOCUMENT, tokenizer_file, word_ids
 
 LENGTH = 2048
 SHARD_SEQUENCES = 4096
+DOCUMENTS_PER_GROUP = 4096
+# Beyond this number, groups get larger.  They are read as streams.
+MOST_GROUPS = 1 << 17
 FEISTEL_ROUNDS = 4
 
 
@@ -48,12 +51,13 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
-    """Sequences of ``length`` ids, documents one after another in each task,
-    the last one of a task filled up with the end id.
+    """Sequences of ``length`` ids, documents one after another in each group,
+    the last one of a group filled up with the end id.
 
-    Rows have the task (``part``), place there, the document and token with
-    which the sequence starts, and the ids as little-endian integers of two
-    bytes, or four for large vocabularies.
+    A hash of doc_id and text puts a document into its group and place.  Rows
+    have the group (``part``), place there, the document and token with which
+    the sequence starts, and the ids as little-endian integers of two bytes, or
+    four for large vocabularies.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -92,22 +96,17 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
         table.forget()
 
     schema = f"part long, place long, first_doc_id {id_type}, first_start long, token_ids binary"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    groups = min(docs.count() // DOCUMENTS_PER_GROUP + 1, MOST_GROUPS)
+    placed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"))
+    grouped = placed.repartitionById(groups, F.expr(f"int(pmod(place, {groups}))"))
+    return grouped.sortWithinPartitions("place", "doc_id").drop("place").mapInArrow(cut, schema)
 
 
-def order_sequences(
-    docs: DataFrame, key: int = 1, tokenizer: str | None = None, length: int = LENGTH, per_shard: int = SHARD_SEQUENCES
-) -> DataFrame:
-    """All documents as token sequences in training order.
-
-    Returns slot (0 to the number of sequences - 1, each once), shard and
-    record (the place in the shard), first_doc_id and first_start (where the
-    sequence starts), and token_ids.  Each partition holds whole shards, sorted
-    by slot.  Null and empty texts are an end id each; repeated rows and rows
-    without doc_id count like any other; other columns are left out.
-    """
+def sequence_slots(docs: DataFrame, key: int, tokenizer: str | None, length: int, per_shard: int) -> tuple[DataFrame, int]:
+    """The documents' sequences, each with its slot, shard and record, and how
+    many there are."""
     sequences = written(token_sequences(docs, tokenizer or tokenizer_file(), length), "sequences")
-    # One row per task that wrote sequences.
+    # One row per group.
     counts = sorted(tuple(r) for r in sequences.groupBy("part").count().collect())
     total = sum(n for _, n in counts)
     starts = np.cumsum([0] + [n for _, n in counts]).tolist()
@@ -119,7 +118,7 @@ def order_sequences(
         return pd.Series(permuted(number.to_numpy(), total, key))
 
     slots = sequences.join(F.broadcast(firsts), "part").withColumn("slot", slot_of(F.col("before") + F.col("place")))
-    sharded = slots.select(
+    slots = slots.select(
         "slot",
         F.expr(f"slot div {per_shard}").alias("shard"),
         (F.col("slot") % per_shard).alias("record"),
@@ -127,15 +126,63 @@ def order_sequences(
         "first_start",
         "token_ids",
     )
-    shards = max(1, -(-total // per_shard))
-    return sharded.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
+    return slots, total
+
 
+def _in_order(slots: DataFrame, shards: int) -> DataFrame:
+    return slots.repartitionById(max(1, shards), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
 
-def write_shards(ordered: DataFrame, folder: str) -> None:
-    """Writes each shard of ``order_sequences`` as one file of records, under
-    ``shard=N``: a sequence's ids and a closing line feed."""
-    records = ordered.sortWithinPartitions("shard", "slot").select("shard", F.col("token_ids").cast("string").alias("value"))
-    records.write.partitionBy("shard").option("lineSep", "\n").text(folder)
+
+def order_sequences(
+    docs: DataFrame, key: int = 1, tokenizer: str | None = None, length: int = LENGTH, per_shard: int = SHARD_SEQUENCES
+) -> DataFrame:
+    """All documents as token sequences in training order.
+
+    Returns slot (0 to the number of sequences - 1, each once), shard and
+    record (the place in the shard), first_doc_id and first_start (where the
+    sequence starts), and token_ids.  Each partition holds whole shards, sorted
+    by slot.  Null and empty texts are an end id each, very long ones span many
+    sequences; repeated rows and rows without doc_id count like any other;
+    other columns are left out.
+    """
+    slots, total = sequence_slots(docs, key, tokenizer, length, per_shard)
+    return _in_order(slots, -(-total // per_shard))
+
+
+def write_shards(
+    docs: DataFrame,
+    folder: str,
+    key: int = 1,
+    tokenizer: str | None = None,
+    length: int = LENGTH,
+    per_shard: int = SHARD_SEQUENCES,
+) -> DataFrame:
+    """Writes the sequences of ``order_sequences`` into the new ``folder``, one
+    file per shard.  A record is a sequence's ids and a closing line feed.
+
+    Returns where each record was written: slot, shard, record, file,
+    byte_offset and n_bytes (with the line feed), and first_doc_id and
+    first_start.  An empty table writes no shard.
+    """
+    slots, total = sequence_slots(docs, key, tokenizer, length, per_shard)
+    records = _in_order(slots.select("slot", "shard", "token_ids"), -(-total // per_shard))
+    lines = records.select("shard", F.col("token_ids").cast("string").alias("value"))
+    lines.write.partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(folder)
+    # Lists the files; their content is not read.
+    files = docs.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    shard = F.regexp_extract("path", r"shard=(\d+)/[^/]*$", 1).cast("long")
+    files = files.select(shard.alias("shard"), F.col("path").alias("file"), "length")
+    files = files.withColumn("n_bytes", F.expr(f"length div least({per_shard}, {total} - shard * {per_shard})"))
+    return slots.join(files, "shard").select(
+        "slot",
+        "shard",
+        "record",
+        "file",
+        (F.col("record") * F.col("n_bytes")).alias("byte_offset"),
+        "n_bytes",
+        "first_doc_id",
+        "first_start",
+    )
 
 
 def read_records(shard: bytes, length: int = LENGTH, first: int = 0, width: int = 2) -> np.ndarray:

@@ -1,4 +1,6 @@
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -36,15 +38,30 @@ def test_shards_hold_all_tokens_in_order(spark, tmp_path):
     padding = len(rows) * 64 - sum(map(len, ids.values()))
     assert total == sum(map(sum, ids.values())) + 2 * padding and 0 <= padding < 64 * 5
 
-    folder = tmp_path / "shards"
-    write_shards(ordered, str(folder))
-    for k in {r.shard for r in rows}:
-        (file,) = (folder / f"shard={k}").glob("part-*")
-        want = [np.frombuffer(r.token_ids, "<u2").tolist() for r in sorted(rows) if r.shard == k]
-        assert read_records(file.read_bytes(), 64).tolist() == want
-        assert read_records(file.read_bytes(), 64, first=3).tolist() == want[3:]
+    places = write_shards(docs, str(tmp_path / "shards"), length=64, per_shard=50).collect()
+    assert len({r.file for r in places}) == len({r.shard for r in rows})
+    shards = {r.file: Path(urlparse(r.file).path).read_bytes() for r in places}
+    for want, r in zip(sorted(rows), sorted(places), strict=True):
+        assert (r.slot, r.shard, r.record, r.first_doc_id, r.first_start) == (*want[:3], want.first_doc_id, want.first_start)
+        assert shards[r.file][r.byte_offset :][: r.n_bytes] == bytes(want.token_ids) + b"\n"
+        if r.record == 3:
+            resumed = [np.frombuffer(x.token_ids, "<u2").tolist() for x in sorted(rows) if x.shard == r.shard and x.record >= 3]
+            assert read_records(shards[r.file], 64, first=3).tolist() == resumed
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
-def test_empty_table(spark):
-    assert order_sequences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+def test_order_follows_from_documents_and_key(spark):
+    rows = [(k % 9000, f"text {k % 9000} of many") for k in range(9500)] + [(None, "no id"), (None, None), (7, "long " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ordered = lambda parts, key: [bytes(r.token_ids) for r in order_sequences(docs.repartition(parts), key, length=64).sort("slot").collect()]
+    first = ordered(1, 5)
+    assert ordered(7, 5) == first
+    other = ordered(7, 6)
+    assert other != first and sorted(other) == sorted(first)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_empty_table(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert order_sequences(docs).collect() == []
+    assert write_shards(docs, str(tmp_path / "shards")).collect() == []
