@@ -24,7 +24,8 @@ from tastemap.llm.tokens import END_OF_DOCUMENT, tokenizer_file, word_ids
 
 LENGTH = 2048
 SHARD_SEQUENCES = 4096
-DOCUMENTS_PER_GROUP = 4096
+# A task encodes each word once, so larger groups save work.
+DOCUMENTS_PER_GROUP = 16_384
 # Beyond this number, groups get larger.  They are read as streams.
 MOST_GROUPS = 1 << 17
 FEISTEL_ROUNDS = 4
@@ -105,7 +106,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
 def sequence_slots(docs: DataFrame, key: int, tokenizer: str | None, length: int, per_shard: int) -> tuple[DataFrame, int]:
     """The documents' sequences, each with its slot, shard and record, and how
     many there are."""
-    sequences = written(token_sequences(docs, tokenizer or tokenizer_file(), length), "sequences")
+    sequences = written(token_sequences(docs, tokenizer or tokenizer_file(), length), "sequences", "zstd")
     # One row per group.
     counts = sorted(tuple(r) for r in sequences.groupBy("part").count().collect())
     total = sum(n for _, n in counts)

@@ -51,7 +51,7 @@ def test_shards_hold_all_tokens_in_order(spark, tmp_path):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_order_follows_from_documents_and_key(spark):
-    rows = [(k % 9000, f"text {k % 9000} of many") for k in range(9500)] + [(None, "no id"), (None, None), (7, "long " * 50_000)]
+    rows = [(k % 18_000, f"text {k % 18_000} of many") for k in range(18_500)] + [(None, "no id"), (None, None), (7, "long " * 50_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     ordered = lambda parts, key: [bytes(r.token_ids) for r in order_sequences(docs.repartition(parts), key, length=64).sort("slot").collect()]
     first = ordered(1, 5)
