@@ -19,13 +19,13 @@ from tastemap.functions.scoring import distance_score, rank_key, usable_rating
 from tastemap.operators.candidates import (
     Eligibility,
     attach_users,
-    candidates,
     eligibility,
     preference_side,
     shared_eligibility,
     user_sets,
 )
 from tastemap.operators.history import PROFILE_AXES, decayed_popularity, taste_profiles
+from tastemap.operators.nearest import nearest_pairs
 from tastemap.operators.prepare import rated_history
 from tastemap.settings import DEFAULT, TASTE_AXES, Params
 
@@ -46,14 +46,6 @@ def _scored_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
-def content_scores(pairs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """Taste-distance score of each candidate pair; pairs with a missing
-    recipe taste get no score and are dropped."""
-    weights = {a: 1.0 for a in TASTE_AXES} if weights is None else weights
-    score = distance_score({a: (F.col(f"taste_{a}"), F.col(f"taste_pref_{a}")) for a in TASTE_AXES}, weights)
-    return _scored_only(pairs.select("user_id", "recipe_id", score.alias("score")))
-
-
 def recommend_content(
     users: DataFrame,
     recipes: DataFrame,
@@ -62,7 +54,9 @@ def recommend_content(
     elig: Eligibility | None = None,
 ) -> DataFrame:
     """Per user, the ``n`` makeable recipes closest to their stated taste."""
-    scored = content_scores(candidates(users, recipes, elig), weights)
+    weights = {a: 1.0 for a in TASTE_AXES} if weights is None else weights
+    axes = {a: (f"taste_{a}", f"taste_pref_{a}") for a in TASTE_AXES}
+    scored = nearest_pairs(preference_side(users), elig or eligibility(users, recipes), axes, weights, n)
     return top_n(scored, n).select(*RANKING_COLUMNS)
 
 
