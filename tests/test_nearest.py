@@ -45,3 +45,9 @@ def test_few_pairs_are_scored(made):
     elig = eligibility(users, recipes)
     scored = lambda least: nearest_pairs(preference_side(users), elig, AXES, PRESET_WEIGHTS, 5, least).count()
     assert scored(0) < scored(float("inf")) / 4
+
+
+def test_eligibility_grows_with_requirements_not_recipes(made):
+    users, recipes = made
+    elig = eligibility(users, recipes)
+    assert elig.by_need.count() == 6 < elig.by_set.count()
