@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from tastemap.llm.similarity_join import cell_digests, join_similar, keep_one_of_similar
+from tastemap.llm.similarity_join import _slots, cell_digests, join_similar, keep_one_of_similar, quoted_slots
+from tastemap.llm.shingles import shingle_set
 from tastemap.llm.tables import connected_components
 
 
@@ -97,3 +98,11 @@ def test_one_of_each_group_stays(spark):
     got = sorted(r.component for r in keep_one_of_similar(docs).collect())
     assert got == [1, 3, 6, 7, 8, 8, 9]
     assert keep_one_of_similar(docs.limit(0)).collect() == []
+
+
+def test_quoted_passages_are_counted_in_all_documents(spark):
+    """A passage in 12 of 12,000 documents just counts as quoted; one in 11 doesn't."""
+    quoted, less = "as the old saying goes", "so they say around here"
+    text = lambda i: quoted if i % 1000 == 7 else less if i % 1000 == 8 and i > 1000 else f"{i} {i + 1} {i + 2}"
+    docs = spark.createDataFrame([(i, text(i)) for i in range(12_000)], "doc_id long, text string")
+    assert quoted_slots(docs, 3).tolist() == sorted(_slots(shingle_set(quoted, 3)).tolist())
