@@ -158,3 +158,9 @@ def test_changed_values_need_a_new_model(spark, sf0001, tmp_path):
     state = input_state(spark, sf0001)
     assert input_state(spark, str(tmp_path / "same")) == state
     assert input_state(spark, str(tmp_path / "changed")) != state
+
+
+def test_training_tasks_read_a_bounded_number_of_rows(features, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_IN_TASK", 100)
+    sizes = tr.training_frame(features).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 110
