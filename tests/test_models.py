@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import evaluation as ev
 from tastemap.operators import training as tr
-from tastemap.sources.models import TUNED, latest_path, load_model, model_home, save_model
+from tastemap.sources.models import PRESET, TUNED, latest_path, load_model, model_home, save_model
 from tastemap.sources.tables import Tables
 
 
@@ -164,3 +164,19 @@ def test_training_tasks_read_a_bounded_number_of_rows(features, monkeypatch):
     monkeypatch.setattr(tr, "ROWS_IN_TASK", 100)
     sizes = tr.training_frame(features).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] <= 110
+
+
+def test_diagnosis_scores_the_holdout_once(spark, sf0001, fitted, tmp_path):
+    from tastemap.plans.model import diagnose_like_model, save_like_model
+
+    t, folder = Tables(spark, sf0001), str(tmp_path)
+    for name in ("recipes", "users", "interactions_train"):
+        getattr(t, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    model, frame = fitted
+    save_like_model(spark, folder, model, frame, PRESET, "")
+    diagnosed = diagnose_like_model(spark, folder)
+    # The metrics start from the scored rows, not from the tables.
+    assert diagnosed.inputFiles() == []
+    values = {(r["metric"], r["label"]): r["value"] for r in diagnosed.collect()}
+    assert sum(v for (metric, _), v in values.items() if metric == "cm") == frame.where("holdout").count()
+    assert values["auc", "all"] == pytest.approx(tr.holdout_auc(model, frame).first()["auc"])
